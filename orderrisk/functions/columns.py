@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400.0
 SECONDS_PER_HOUR = 3600.0
 EARTH_RADIUS_KM = 6371.0
+DEG_TO_RAD = math.pi / 180.0
 
 
 def col(c: str | Column) -> Column:
@@ -35,9 +36,10 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
 def haversine_km(lat1: str | Column, lng1: str | Column, lat2: str | Column, lng2: str | Column,
                  radius: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance; NULL when any coordinate is NULL (tested before clamping)."""
-    p1, p2 = F.radians(col(lat1)), F.radians(col(lat2))
+    rad = F.lit(DEG_TO_RAD)
+    p1, p2 = col(lat1) * rad, col(lat2) * rad
     dphi = p2 - p1
-    dlmb = F.radians(col(lng2)) - F.radians(col(lng1))
+    dlmb = col(lng2) * rad - col(lng1) * rad
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     any_null = col(lat1).isNull() | col(lng1).isNull() | col(lat2).isNull() | col(lng2).isNull()
     return F.when(any_null, F.lit(None).cast("double")).otherwise(
