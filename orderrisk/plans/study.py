@@ -53,6 +53,11 @@ class Study:
     def features(self) -> DataFrame:
         return Fe.feature_table(self.master())
 
+    # -- scores -----------------------------------------------------------------------------
+    def standin_scores(self) -> DataFrame:
+        from orderrisk.operators.standin import standin_scores
+        return self.store.get("scores_standin", lambda: standin_scores(self.features()), ["scenario"])
+
 
 _STUDIES: dict[tuple[int, str], Study] = {}
 
