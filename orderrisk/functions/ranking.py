@@ -61,6 +61,8 @@ def default_slices(df: DataFrame) -> int:
 def slice_by_range(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
                    n_slices: int | None = None, checkpoint: bool = True) -> DataFrame:
     """Add ``_slice``: contiguous ranges of (group, order), with a fixed assignment."""
+    from orderrisk.session import workspace
+    workspace(df.sparkSession)
     n = n_slices or default_slices(df)
     sliced = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *[_c(o) for o in order])
               .withColumn("_slice", F.spark_partition_id()))

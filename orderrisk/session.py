@@ -64,5 +64,7 @@ def workspace(spark: SparkSession) -> str:
     """
     base = checkpoint_dir(spark)
     if base is None:
-        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
+        base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/orderrisk-{_RUN_ID}"
