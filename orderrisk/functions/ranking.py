@@ -72,8 +72,10 @@ def slice_by_range(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, rank_col: str | None = "_rank",
                    n_slices: int | None = None, checkpoint: bool = True,
-                   max_group_rows: int | None = None) -> DataFrame:
-    """Per group in ``order``: 1-based row rank and inclusive running sums of ``sums``.
+                   max_group_rows: int | None = None, exclusive: bool = False) -> DataFrame:
+    """Per group in ``order``: 1-based row rank and running sums of ``sums``.
+
+    Sums include the current row, or only earlier rows (0 for the first) with ``exclusive``.
 
     ``order`` must be a total order within each group when the rank is used (end it with a key).
     """
@@ -81,8 +83,8 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     names = list(sums)
     if max_group_size(df, group_cols) <= _group_limit(df, max_group_rows):
         w = Window.partitionBy(*group_cols).orderBy(*[_c(o) for o in order])
-        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        new = {n: F.sum(e).over(frame) for n, e in sums.items()}
+        frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+        new = {n: F.coalesce(F.sum(e).over(frame), F.lit(0)) for n, e in sums.items()}
         if rank_col:
             new[rank_col] = F.row_number().over(w).cast("long")
         return df.withColumns(new)
@@ -90,10 +92,10 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     sliced = slice_by_range(staged, group_cols, order, n_slices, checkpoint)
     part = [*group_cols, "_slice"]
     ordered_w = Window.partitionBy(*part).orderBy(*[_c(o) for o in order])
-    frame_w = ordered_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    frame_w = ordered_w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     local = sliced.withColumns({
         "_n_local": F.row_number().over(ordered_w),
-        **{f"_l{i}": F.sum(f"_v{i}").over(frame_w) for i in range(len(names))},
+        **{f"_l{i}": F.coalesce(F.sum(f"_v{i}").over(frame_w), F.lit(0)) for i in range(len(names))},
     })
     totals = sliced.groupBy(*part).agg(
         F.count(F.lit(1)).alias("_n_slice"), *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
