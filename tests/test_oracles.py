@@ -12,6 +12,9 @@ from orderrisk.plans import feature_jobs as fj
 from orderrisk.plans import feature_sql as fs
 from orderrisk.plans import raw_jobs as rj
 from orderrisk.plans import raw_sql as rs
+from orderrisk.plans import error_jobs as ej
+from orderrisk.plans import evaluation_jobs as ev
+from orderrisk.plans import evaluation_sql as es
 from tests.oracle import compare, duck
 
 PAIRS = [
@@ -43,6 +46,29 @@ PAIRS = [
     (fj.clustering_features, fs.CLUSTERING_FEATURES_SQL),
     (fj.feature_missing_report, fs.FEATURE_MISSING_REPORT_SQL),
     (fj.enrichment_coverage, fs.ENRICHMENT_COVERAGE_SQL),
+    (ev.standin_scores, es.STANDIN_SCORES_SQL),
+    (ev.roc_curve, es.ROC_CURVE_SQL),
+    (ev.pr_curve, es.PR_CURVE_SQL),
+    (ev.select_threshold, es.SELECT_THRESHOLD_SQL),
+    (ev.classification_metrics, es.CLASSIFICATION_METRICS_SQL),
+    (ev.topk_capture, es.TOPK_CAPTURE_SQL),
+    (ev.cumulative_gain, es.CUMULATIVE_GAIN_SQL),
+    (ev.calibration_curve, es.CALIBRATION_CURVE_SQL),
+    (ev.auc_placements, es.AUC_PLACEMENTS_SQL),
+    (ev.delong_test, es.DELONG_TEST_SQL),
+    (ev.capacity_table, es.CAPACITY_TABLE_SQL),
+    (ev.compare_models, es.COMPARE_MODELS_SQL),
+    (ev.gain_verdict, es.GAIN_VERDICT_SQL),
+    (ej.tag_errors, es.TAG_ERRORS_SQL),
+    (ej.confusion_matrix, es.CONFUSION_MATRIX_SQL),
+    (ej.error_score_mix, es.ERROR_SCORE_MIX_SQL),
+    (ej.error_lateness, es.ERROR_LATENESS_SQL),
+    (ej.miss_rate_by_category, es.MISS_RATE_BY_CATEGORY_SQL),
+    (ej.miss_rate_by_state, es.MISS_RATE_BY_STATE_SQL),
+    (ej.error_profile, es.ERROR_PROFILE_SQL),
+    (ej.error_score_quantiles, es.ERROR_SCORE_QUANTILES_SQL),
+    (ej.error_score_histogram, es.ERROR_SCORE_HISTOGRAM_SQL),
+    (ej.error_summary, es.ERROR_SUMMARY_SQL),
 ]
 
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,odd").split(",")
