@@ -12,7 +12,11 @@ from orderrisk.plans import feature_jobs as fj
 from orderrisk.plans import feature_sql as fs
 from orderrisk.plans import raw_jobs as rj
 from orderrisk.plans import raw_sql as rs
+from orderrisk.plans import driver_jobs as dj
+from orderrisk.plans import driver_sql as ds
 from orderrisk.plans import error_jobs as ej
+from orderrisk.plans import history_jobs as hj
+from orderrisk.plans import scorecard_jobs as sj
 from orderrisk.plans import evaluation_jobs as ev
 from orderrisk.plans import evaluation_sql as es
 from tests.oracle import compare, duck
@@ -69,6 +73,23 @@ PAIRS = [
     (ej.error_score_quantiles, es.ERROR_SCORE_QUANTILES_SQL),
     (ej.error_score_histogram, es.ERROR_SCORE_HISTOGRAM_SQL),
     (ej.error_summary, es.ERROR_SUMMARY_SQL),
+    (dj.explain_delivery_drivers, ds.EXPLAIN_DELIVERY_DRIVERS_SQL),
+    (dj.promise_error_summary, ds.PROMISE_ERROR_SUMMARY_SQL),
+    (dj.rate_by_error_bins, ds.RATE_BY_ERROR_BINS_SQL),
+    (dj.lateness_asymmetry, ds.LATENESS_ASYMMETRY_SQL),
+    (dj.univariate_auc, ds.UNIVARIATE_AUC_SQL),
+    (dj.phase_summary, ds.PHASE_SUMMARY_SQL),
+    (dj.rate_by_quartile, ds.RATE_BY_QUARTILE_SQL),
+    (dj.clipped_distribution, ds.CLIPPED_DISTRIBUTION_SQL),
+    (dj.rate_by_category, ds.RATE_BY_CATEGORY_SQL),
+    (dj.rate_by_same_state, ds.RATE_BY_SAME_STATE_SQL),
+    (dj.rate_by_state, ds.RATE_BY_STATE_SQL),
+    (dj.rate_extremes, ds.RATE_EXTREMES_SQL),
+    (sj.rule_scorecard, ds.RULE_SCORECARD_SQL),
+    (hj.seller_history, ds.SELLER_HISTORY_SQL),
+    (hj.cold_start_fill, ds.COLD_START_FILL_SQL),
+    (hj.attach_history, ds.ATTACH_HISTORY_SQL),
+    (hj.history_summary, ds.HISTORY_SUMMARY_SQL),
 ]
 
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,odd").split(",")
