@@ -16,6 +16,8 @@ from orderrisk.plans import driver_jobs as dj
 from orderrisk.plans import driver_sql as ds
 from orderrisk.plans import error_jobs as ej
 from orderrisk.plans import history_jobs as hj
+from orderrisk.plans import model_jobs as mj
+from orderrisk.plans import prepare_sql as ps
 from orderrisk.plans import scorecard_jobs as sj
 from orderrisk.plans import evaluation_jobs as ev
 from orderrisk.plans import evaluation_sql as es
@@ -90,6 +92,12 @@ PAIRS = [
     (hj.cold_start_fill, ds.COLD_START_FILL_SQL),
     (hj.attach_history, ds.ATTACH_HISTORY_SQL),
     (hj.history_summary, ds.HISTORY_SUMMARY_SQL),
+    (mj.imputation_medians, ps.IMPUTATION_MEDIANS_SQL),
+    (mj.kept_category_levels, ps.KEPT_CATEGORY_LEVELS_SQL),
+    (mj.scaling_statistics, ps.SCALING_STATISTICS_SQL),
+    (mj.class_weights, ps.CLASS_WEIGHTS_SQL),
+    (mj.scenario_frame, ps.SCENARIO_FRAME_SQL),
+    (mj.leakage_audit, ps.LEAKAGE_AUDIT_SQL),
 ]
 
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,odd").split(",")
