@@ -106,6 +106,7 @@ def model_scores(s: Study, kinds: tuple[str, ...], scenarios: tuple[str, ...] =
         fm = fitted_model(s, scenario, kind)
         return s.store.get(name, lambda: M.score_orders(fm.pipeline, s.features(), scenario, kind), [])
 
+    s.features()
     tasks = [(sc, k) for sc in scenarios for k in kinds]
     with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
         parts = list(pool.map(one, tasks))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,7 @@ class StageStore:
     """
 
     _built: dict[str, dict[str, list[str]]] = {}
+    _lock = threading.RLock()
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
@@ -81,16 +83,18 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def put(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
-        columns = df.columns
-        write_stage(df, self.path(name), partition_by)
-        self._done[name] = columns
-        return self.spark.read.parquet(self.path(name)).select(*columns)
+        with StageStore._lock:
+            columns = df.columns
+            write_stage(df, self.path(name), partition_by)
+            self._done[name] = columns
+            return self.spark.read.parquet(self.path(name)).select(*columns)
 
     def get(self, name: str, build: Callable[[], DataFrame],
             partition_by: Sequence[str] | None = None) -> DataFrame:
-        if name in self._done:
-            return self.spark.read.parquet(self.path(name)).select(*self._done[name])
-        return self.put(name, build(), partition_by)
+        with StageStore._lock:
+            if name in self._done:
+                return self.spark.read.parquet(self.path(name)).select(*self._done[name])
+            return self.put(name, build(), partition_by)
 
     def has(self, name: str) -> bool:
         return name in self._done
