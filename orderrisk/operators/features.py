@@ -66,13 +66,14 @@ def item_rollup(enriched: DataFrame) -> DataFrame:
     """One row per order with lines: sizes, money, and the highest-priced line's seller and category.
 
     ``n_items`` is the largest line number, not a line count.  The representative line is the
-    highest price, ties to the lowest line number.
+    highest price, ties to the lowest line number.  Distinct sellers come from a per-order set
+    (orders have a handful of lines), which keeps the roll-up to a single shuffle by order.
     """
     rep = F.max_by(F.struct("seller_id", "product_category_name"),
                    F.struct(F.col("price"), -F.col("order_item_id")))
     return enriched.groupBy("order_id").agg(
         F.max("order_item_id").cast("int").alias("n_items"),
-        F.count_distinct("seller_id").cast("long").alias("n_unique_sellers"),
+        F.size(F.collect_set("seller_id")).cast("long").alias("n_unique_sellers"),
         F.coalesce(money_sum("price"), F.lit(0.0)).alias("price_sum"),
         F.coalesce(money_sum("freight_value"), F.lit(0.0)).alias("freight_sum"),
         F.coalesce(F.sum("product_weight_g"), F.lit(0.0)).alias("weight_sum"),
