@@ -234,7 +234,7 @@ def normalise_profile(profile: DataFrame) -> DataFrame:
 
 
 def label_segments(profile: DataFrame, cutoff: float = 0.22) -> DataFrame:
-    total = profile.agg(F.sum("n_orders").alias("_t"))
-    return profile.crossJoin(F.broadcast(total)).select(
+    total = profile.select(F.sum("n_orders")).scalar()
+    return profile.select(
         "cluster", F.when(F.col("rate_broad") > cutoff, "high_friction").otherwise("standard").alias("label"),
-        (F.col("n_orders") / F.col("_t")).alias("share"))
+        (F.col("n_orders") / total).alias("share"))
