@@ -141,3 +141,19 @@ def test_kmeans_recovers_separated_blobs(spark):
     seg = K.fit_segments(df, 2, restarts=3)
     got = {r["order_id"][0]: r["cluster"] for r in seg.assign(df).collect()}
     assert got == {"p": 0, "q": 1}
+
+
+def test_label_segments_shares_and_cutoff(spark):
+    profile = spark.createDataFrame([(0, 30, 0.30), (1, 70, 0.10), (2, 0, 0.22)],
+                                    "cluster int, n_orders long, rate_broad double")
+    got = {r["cluster"]: (r["label"], r["share"]) for r in K.label_segments(profile).collect()}
+    assert got == {0: ("high_friction", 0.3), 1: ("standard", 0.7), 2: ("standard", 0.0)}
+
+
+def test_rate_extremes_flags_against_mean_of_rates(spark):
+    from orderrisk.operators import drivers as D
+    rates = spark.createDataFrame([(g, 10, r) for g, r in [("a", 0.1), ("b", 0.2), ("c", 0.6)]],
+                                  "grp string, n long, rate double")
+    got = {r["grp"]: (r["extreme"], r["above_mean"]) for r in D.rate_extremes(rates, "grp", "rate", top=1, bottom=2)
+           .collect()}
+    assert got == {"c": ("worst", True), "a": ("best", False), "b": ("best", False)}
