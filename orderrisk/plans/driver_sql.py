@@ -181,3 +181,38 @@ SELECT count(*)::BIGINT AS n_orders, count(*) FILTER (WHERE seller_hist_n_orders
        avg(seller_hist_diss_rate) AS mean_rate, stddev_samp(seller_hist_diss_rate) AS std_rate,
        avg(seller_is_new) AS new_seller_share
 FROM seller_history"""
+
+# Per order and factor: points before clamping, severity and whether a value was seen.  The value
+# text itself has no fixed number format, so only its presence is stated here.
+RISK_REASON_POINTS_SQL = "WITH" + FEATURES_CTE + """,
+reasons AS (
+  SELECT order_id, 'carrier_pickup' AS factor, carrier_pickup_lag_hrs IS NOT NULL AS has_value,
+         CASE WHEN carrier_pickup_lag_hrs > 120 THEN 35 WHEN carrier_pickup_lag_hrs > 72 THEN 22
+              WHEN carrier_pickup_lag_hrs > 44 THEN 10 ELSE 0 END AS points,
+         CASE WHEN carrier_pickup_lag_hrs > 120 THEN 'high' WHEN carrier_pickup_lag_hrs > 72 THEN 'med'
+              WHEN carrier_pickup_lag_hrs > 44 THEN 'low' ELSE 'ok' END AS severity FROM features
+  UNION ALL
+  SELECT order_id, 'approval', approval_lag_hrs IS NOT NULL,
+         CASE WHEN approval_lag_hrs > 48 THEN 15 WHEN approval_lag_hrs > 12 THEN 7 ELSE 0 END,
+         CASE WHEN approval_lag_hrs > 48 THEN 'high' WHEN approval_lag_hrs > 12 THEN 'med' ELSE 'ok' END FROM features
+  UNION ALL
+  SELECT order_id, 'promise', estimated_delivery_days IS NOT NULL,
+         CASE WHEN estimated_delivery_days > 28 THEN 12 WHEN estimated_delivery_days > 20 THEN 5 ELSE 0 END,
+         CASE WHEN estimated_delivery_days > 28 THEN 'high' WHEN estimated_delivery_days > 20 THEN 'med' ELSE 'ok' END
+  FROM features
+  UNION ALL
+  SELECT order_id, 'weight_freight', weight_sum IS NOT NULL OR freight_sum IS NOT NULL,
+         CASE WHEN weight_sum > 10000 OR freight_sum > 60 THEN 12 WHEN weight_sum > 3000 OR freight_sum > 30 THEN 5
+              ELSE 0 END,
+         CASE WHEN weight_sum > 10000 OR freight_sum > 60 THEN 'high'
+              WHEN weight_sum > 3000 OR freight_sum > 30 THEN 'med' ELSE 'ok' END FROM features
+  UNION ALL
+  SELECT order_id, 'cross_state', same_state IS NOT NULL, CASE WHEN same_state = 0 THEN 8 ELSE 0 END,
+         CASE WHEN same_state = 0 THEN 'med' ELSE 'ok' END FROM features
+  UNION ALL
+  SELECT order_id, 'category', top_category IS NOT NULL,
+         CASE WHEN top_category IN ('office_furniture', 'bed_bath_table', 'telephony', 'furniture_decor') THEN 8
+              WHEN top_category IN ('books', 'food_drink', 'luggage_accessories') THEN -5 ELSE 0 END,
+         CASE WHEN top_category IN ('office_furniture', 'bed_bath_table', 'telephony', 'furniture_decor') THEN 'high'
+              ELSE 'ok' END FROM features)
+SELECT order_id, factor, has_value, points::INTEGER AS points, severity FROM reasons"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderrisk.plans import cohort_jobs as cj
 from orderrisk.plans import cohort_sql as cs
@@ -19,6 +20,8 @@ from orderrisk.plans import history_jobs as hj
 from orderrisk.plans import model_jobs as mj
 from orderrisk.plans import prepare_sql as ps
 from orderrisk.plans import scorecard_jobs as sj
+from orderrisk.plans import segment_jobs as kj
+from orderrisk.plans import segment_sql as ks
 from orderrisk.plans import evaluation_jobs as ev
 from orderrisk.plans import evaluation_sql as es
 from tests.oracle import compare, duck
@@ -98,6 +101,9 @@ PAIRS = [
     (mj.class_weights, ps.CLASS_WEIGHTS_SQL),
     (mj.scenario_frame, ps.SCENARIO_FRAME_SQL),
     (mj.leakage_audit, ps.LEAKAGE_AUDIT_SQL),
+    (kj.correlation_matrix, ks.CORRELATION_MATRIX_SQL),
+    (kj.redundant_features, ks.REDUNDANT_FEATURES_SQL),
+    (kj.robust_scale, ks.ROBUST_SCALE_SQL),
 ]
 
 FOLDERS = os.environ.get("ORACLE_FOLDERS", "sf0.001,odd").split(",")
@@ -109,3 +115,24 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     source = os.path.join(data_root, folder)
     problems = compare(job(spark, source), duck(source), sql, rel=1e-9, abs_tol=1e-9)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_risk_reasons_match_reference_points(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    got = sj.risk_reasons(spark, source).select(
+        "order_id", "factor", F.col("value").isNotNull().alias("has_value"), "points", "severity")
+    problems = compare(got, duck(source), ds.RISK_REASON_POINTS_SQL)
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_risk_reason_points_clamp_to_scorecard(spark, data_root, folder):
+    source = os.path.join(data_root, folder)
+    summed = sj.risk_reasons(spark, source).groupBy("order_id").agg(
+        F.least(F.greatest(F.sum("points"), F.lit(0)), F.lit(100)).cast("int").alias("points"),
+        F.count(F.lit(1)).alias("n"))
+    card = sj.rule_scorecard(spark, source).select("order_id", F.col("points").alias("card"))
+    bad = summed.join(card, "order_id", "full").where(
+        ~F.col("points").eqNullSafe(F.col("card")) | (F.col("n") != 6))
+    assert bad.count() == 0
