@@ -55,10 +55,14 @@ def enrich_items(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def translate_category(df: DataFrame, lookup: DataFrame, source: str = "product_category_name",
                        target: str = "top_category") -> DataFrame:
-    """English category by exact match; NULL or untranslated becomes ``unknown``."""
+    """English category by exact match; NULL or untranslated becomes ``unknown``.
+
+    The lookup is a dimension table, so no broadcast is forced: Spark broadcasts it when its
+    measured size is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
+    """
     small = lookup.select(F.col("product_category_name").alias("_cat"),
                           F.col("product_category_name_english").alias("_eng")).dropDuplicates(["_cat"])
-    out = df.join(F.broadcast(small), F.col(source) == F.col("_cat"), "left")
+    out = df.join(small, F.col(source) == F.col("_cat"), "left")
     return out.withColumn(target, F.coalesce(F.col("_eng"), F.lit(UNKNOWN_CATEGORY))).drop("_cat", "_eng")
 
 

@@ -138,17 +138,22 @@ def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int
 
 
 def silhouette(points: DataFrame, cluster_col: str = "cluster", n: int = SILHOUETTE_SAMPLE, seed: int = SEED) -> DataFrame:
-    """Mean Euclidean silhouette over a bounded sample (all rows if fewer than ``n``)."""
+    """Mean Euclidean silhouette over a bounded sample (all rows if fewer than ``n``).
+
+    The sample (at most ``n`` rows) stays cached so the lazy result does not redo the sort.
+    """
     spark = points.sparkSession
-    sample = sample_rows(points, n, seed).select(cluster_col, vector_to_array("features").alias("_x"))
+    sample = sample_rows(points, n, seed).select(cluster_col, vector_to_array("features").alias("_x")).persist()
     local = sample.collect()
     if not local:
+        sample.unpersist()
         return spark.createDataFrame([(0, None)], "n bigint, silhouette double")
     xs = np.array([r["_x"] for r in local], dtype=float)
     labels = np.array([r[cluster_col] for r in local])
-    bx = spark.sparkContext.broadcast((xs, labels))
     if len(set(labels.tolist())) < 2:
+        sample.unpersist()
         return spark.createDataFrame([(len(local), None)], "n bigint, silhouette double")
+    bx = spark.sparkContext.broadcast((xs, labels))
 
     def score(batches):
         all_x, all_l = bx.value

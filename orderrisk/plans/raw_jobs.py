@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderrisk.operators import audit as A
 from orderrisk.plans.study import study
 from orderrisk.sources.schemas import RAW_SCHEMAS, RAW_TABLES
-from orderrisk.sources.stages import write_stage
+from orderrisk.sources.stages import write_stages
 
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -19,11 +19,10 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     lists rows stored per table, counted from the stored copy.
     """
     s = study(spark, source_dir)
+    write_stages({s.path(f"raw/{name}"): (lambda n=name: s.raw[n]) for name in RAW_TABLES})
     parts = []
     for name in RAW_TABLES:
-        path = s.path(f"raw/{name}")
-        write_stage(s.raw[name], path, partition_by=[])
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(s.path(f"raw/{name}"))
         parts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), F.col("n_rows").cast("long"),
             F.lit(len(RAW_SCHEMAS[name].fields)).cast("int").alias("n_cols")))
@@ -92,8 +91,8 @@ def audit_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full audit: writes the null, key, duplicate, coverage, distribution and monthly reports
     and returns the table summary (column names joined by ',')."""
     s = study(spark, source_dir)
-    for name, job in AUDIT_SIDE_OUTPUTS.items():
-        write_stage(job(spark, source_dir), s.path(f"audit/{name}"), partition_by=[])
-    summary = A.table_summary(_tables(spark, source_dir), ",")
-    write_stage(summary, s.path("audit/table_summary"), partition_by=[])
+    outputs = {s.path(f"audit/{name}"): (lambda job=job: job(spark, source_dir))
+               for name, job in AUDIT_SIDE_OUTPUTS.items()}
+    outputs[s.path("audit/table_summary")] = lambda: A.table_summary(_tables(spark, source_dir), ",")
+    write_stages(outputs)
     return spark.read.parquet(s.path("audit/table_summary"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,21 @@ def write_stage(df: DataFrame, path: str, partition_by: Sequence[str] | None = N
     writer.parquet(path)
 
 
+# Independent side tables of one job are submitted as concurrent Spark jobs so that small
+# tables do not leave executor slots idle while one of them runs.
+WRITE_PARALLELISM = 4
+
+
+def write_stages(outputs: Mapping[str, Callable[[], DataFrame]], parallelism: int = WRITE_PARALLELISM) -> None:
+    """Write each ``path -> build()`` table (unpartitioned) as its own concurrently submitted job."""
+    def one(item: tuple[str, Callable[[], DataFrame]]) -> None:
+        path, build = item
+        write_stage(build(), path, partition_by=[])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(one, outputs.items()))
+
+
 def read_stage(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                required: bool = True, order: Sequence[str] | None = None) -> DataFrame | None:
     """Read a stage table, optionally some columns only; a missing optional table gives ``None``."""
