@@ -32,6 +32,7 @@ K_RANGE = tuple(range(2, 9))
 STABILITY_SEEDS = (0, 7, 42, 99, 123)
 K_SAMPLE, SILHOUETTE_SAMPLE = 20000, 5000
 RESTART_PARALLELISM = 4
+K_PARALLELISM = 2
 PROFILE_MEANS = ("freight_sum", "price_sum", "freight_to_price_ratio", "weight_sum", "estimated_delivery_days",
                  "distance_km", "n_items", "same_state")
 
@@ -119,16 +120,23 @@ def _fit_once(points: DataFrame, k: int, seed: int) -> KMeansModel:
     return KMeans(k=k, seed=seed, maxIter=300, tol=1e-4, featuresCol="features").fit(points)
 
 
-def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED) -> Segmentation:
-    """Lowest-inertia K-means over ``restarts`` seeded fits (seeds seed, seed+1, ...)."""
-    points = points.select("features").persist()
+def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED,
+                 cache: bool = True) -> Segmentation:
+    """Lowest-inertia K-means over ``restarts`` seeded fits (seeds seed, seed+1, ...).
+
+    ``cache=False`` when the caller already holds ``points`` cached.
+    """
+    points = points.select("features")
+    if cache:
+        points = points.persist()
     try:
         with ThreadPoolExecutor(max_workers=RESTART_PARALLELISM) as pool:
             models = list(pool.map(lambda s: _fit_once(points, k, s), [seed + i for i in range(restarts)]))
         costs = [m.summary.trainingCost for m in models]
         best = models[int(np.argmin(costs))]
     finally:
-        points.unpersist()
+        if cache:
+            points.unpersist()
     centres = [list(map(float, c)) for c in best.clusterCenters()]
     ranked = sorted(range(len(centres)), key=lambda i: centres[i])
     order = [0] * len(centres)
@@ -181,12 +189,15 @@ def select_k(points: DataFrame, ks: Sequence[int] = K_RANGE, sample_n: int = K_S
              sil_n: int = SILHOUETTE_SAMPLE, restarts: int = RESTARTS, seed: int = SEED) -> list[tuple]:
     """Per K: inertia of the best restart on the sample and silhouette on a sub-sample."""
     sample = sample_rows(points, sample_n, seed).persist()
-    rows = []
+
+    def one(k: int) -> tuple:
+        seg = fit_segments(sample, k, restarts, seed, cache=False)
+        sil = silhouette(seg.assign(sample), n=sil_n, seed=seed).first()["silhouette"]
+        return (k, seg.inertia, sil)
+
     try:
-        for k in ks:
-            seg = fit_segments(sample, k, restarts, seed)
-            sil = silhouette(seg.assign(sample), n=sil_n, seed=seed).first()["silhouette"]
-            rows.append((k, seg.inertia, sil))
+        with ThreadPoolExecutor(max_workers=K_PARALLELISM) as pool:
+            rows = list(pool.map(one, ks))
     finally:
         sample.unpersist()
     valid = [r for r in rows if r[2] is not None]

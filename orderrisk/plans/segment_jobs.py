@@ -95,7 +95,7 @@ def segment_stability(spark: SparkSession, source_dir: str, seeds=K.STABILITY_SE
     k = chosen_k(s)
 
     def rates(seed: int) -> list[float]:
-        seg = K.fit_segments(points, k, seed=seed)
+        seg = K.fit_segments(points, k, seed=seed, cache=False)
         return sorted(r["rate"] for r in K.cluster_rates(seg.assign(points)).collect())
 
     with ThreadPoolExecutor(max_workers=2) as pool:
