@@ -157,3 +157,13 @@ def test_rate_extremes_flags_against_mean_of_rates(spark):
     got = {r["grp"]: (r["extreme"], r["above_mean"]) for r in D.rate_extremes(rates, "grp", "rate", top=1, bottom=2)
            .collect()}
     assert got == {"c": ("worst", True), "a": ("best", False), "b": ("best", False)}
+
+
+def test_sample_rows_cutoff_keeps_the_exact_sample(spark):
+    df = spark.range(5000).select(F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"))
+    df = df.unionByName(spark.createDataFrame([("",), ("o1",)], "order_id string"))
+    h = F.xxhash64(F.lit(K.SEED), F.col("order_id"))
+    for n in (1, 12, 37, 1000, 6000):
+        want = [r["order_id"] for r in df.orderBy(h, "order_id").limit(n).collect()]
+        got = [r["order_id"] for r in K.sample_rows(df, n).collect()]
+        assert got == want
