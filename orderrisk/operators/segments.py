@@ -9,7 +9,6 @@ scores its share of sample rows against it with NumPy; no pair table is material
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -100,19 +99,17 @@ def with_vector(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sample_rows(df: DataFrame, n: int, seed: int = SEED, key: str = "order_id") -> DataFrame:
     """Exactly min(n, rows) rows, each equally likely: the n smallest seeded hashes (key breaks ties).
 
-    A top-n sort sends n rows from every partition to one task.  On a large input the rows are
-    first cut to those whose hash lies below a threshold expected to keep about 2n rows; when at
-    least n survive, the n smallest hashes are all among them, so the result is unchanged.
+    A top-n sort sends n rows from every partition to one task.  So one aggregate first counts the
+    rows whose hash falls in the lowest 1/2, 1/4, 1/8, ... of the hash range; the top-n sort then
+    runs only over the smallest such share that still holds n rows (about 2n rows or fewer), which
+    contains the n smallest hashes, so the result is unchanged.
     """
     h = F.xxhash64(F.lit(seed), F.col(key))
-    total = df.count()
-    candidates = df
-    keep = (2.0 * n + 10.0 * math.sqrt(n)) / total if total else 1.0
-    if total > 4 * n and keep < 1.0:
-        cutoff = int(keep * 2.0 ** 64) - 2 ** 63
-        cut = df.where(h < F.lit(cutoff))
-        if cut.count() >= n:
-            candidates = cut
+    cutoffs = [2 ** (64 - j) - 2 ** 63 for j in range(1, 63)]
+    counts = df.select(h.alias("_h")).agg(*[F.count_if(F.col("_h") < F.lit(c)).alias(f"_c{j}")
+                                            for j, c in enumerate(cutoffs)]).first()
+    held = [c for j, c in enumerate(cutoffs) if counts[f"_c{j}"] >= n]
+    candidates = df.where(h < F.lit(held[-1])) if held else df
     return candidates.orderBy(h, F.col(key)).limit(n)
 
 
