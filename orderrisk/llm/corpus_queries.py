@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderrisk.llm import bpe, language, packing, quality, search, simhash
+from orderrisk.llm import bpe, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
+from orderrisk.session import ensure_checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -24,11 +25,21 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    return personal_data.find_personal_data(table(spark, folder, "documents"), personal_data.SpanScorer(spark))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner-product matches of every fiftieth vector, over all vectors."""
     return search.top_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return language_model.score_documents(table(spark, folder, "documents"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(table(spark, folder, "documents"))
@@ -41,12 +52,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_report(docs, quality.fit_labeller(docs, table(spark, folder, "labels")))
 
 
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token shards in training order; returns every sequence as read back from them."""
+    path = token_files.new_folder(ensure_checkpoint_dir(spark), "token-shards")
+    token_files.write_token_shards(table(spark, folder, "documents"), path, vocabulary(WORD_VOCABULARY), key=2024)
+    return token_files.read_token_shards(spark, path).select(
+        "place", "shard", (F.octet_length("ids") / token_files.ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of every document lies in the packed training sequences."""
     pieces = packing.pack_documents(table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html_text.extract_main_text(table(spark, folder, "pages"), html_text.train_page_model())
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; the held-out quarter is never learned from."""
     docs = table(spark, folder, "documents")
