@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Text held as Python objects at a time; one longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -33,3 +35,13 @@ def table_batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
     """One output batch from columns in schema order."""
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type)
                                        for c, f in zip(columns, schema)], schema=schema)
+
+
+def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, chosen by a hash of ``key``; the same ones for the same table.
+
+    A cut by the hash leaves little more than ``rows`` before the final sort, so no task sends many to the driver.
+    """
+    share = min(1.0, 1.2 * rows / max(df.select(key).count(), 1) + 1e-9)
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return df.where(place <= int(share * (1 << 30))).orderBy(place, key).limit(rows)

@@ -57,20 +57,19 @@ class SegmentTreeBpe:
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
                                            or "(?!)")
         self.keep = keep
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {s: i.to_bytes(4, "little") for s, i in self.special.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts; the names of special tokens in a text stand for those tokens."""
         split = [self._pieces(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > self.keep:
-            self.known = {}
-            new = set(chain.from_iterable(split))
-        self.known |= {s: i.to_bytes(4, "little") for s, i in self.special.items()}
-        new -= self.special.keys()
         words = sorted(new, key=len)
         self.known.update(zip(words, self.merge([w.encode() for w in words])))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        encoded = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        if len(self.known) > self.keep:
+            for word in words:
+                del self.known[word]
+        return encoded
 
     def _pieces(self, text: str) -> list[str]:
         if not any(s in text for s in self.special):

@@ -9,8 +9,8 @@ from itertools import chain
 
 import numpy as np
 
-# Words kept per Python worker; about 200 bytes each.
-CACHED_WORDS = 500_000
+# Words kept per Python worker; about 200 bytes each. The first ones met stay, which include all frequent words.
+CACHED_WORDS = 1_500_000
 # Western European letters, perhaps closed by a comma or full stop: one word for any split pattern.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
@@ -44,11 +44,12 @@ class WordEncoder:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
-        if len(self.known) + len(new) > self.keep:
-            self.known = {}
-            new = set(chain.from_iterable(split))
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.known) > self.keep:
+            for word in new:
+                del self.known[word]
+        return encoded
 
     def _learn(self, words: set[bytes]) -> None:
         """Cache the ids of new words; plain ones, with or without a closing comma or full stop, in a single call."""

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderrisk.llm.batches import table_batch, text_slices
+from orderrisk.llm.batches import hash_sample, table_batch, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -143,9 +143,8 @@ def fit_network(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ByteNet
 
     Without such rows the network knows no language and every text is ``und``.
     """
-    rows = (docs.where("lang is not null and text is not null")
-            .select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "text").limit(documents).collect())
+    known = docs.where("lang is not null").select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
+    rows = sorted(r for r in hash_sample(known, "doc_id", documents).collect() if r["text"] is not None)
     return train_network([r["text"].encode() for r in rows], [r["lang"] for r in rows])
 
 

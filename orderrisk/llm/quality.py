@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderrisk.llm.batches import table_batch, text_slices
+from orderrisk.llm.batches import hash_sample, table_batch, text_slices
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -172,7 +172,7 @@ def fit_labeller(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
     Without labelled documents the labeller takes every line as content.
     """
     marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    some = [marked.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents) for q in (0, 1)]
+    some = [hash_sample(marked.where(F.col("quality") == q), "doc_id", documents) for q in (0, 1)]
     rows = (docs.select("doc_id", F.substring("text", 1, 20_000).alias("text")).where("text is not null")
             .join(F.broadcast(some[0].union(some[1])), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
     return train_line_labeller([r["text"].encode() for r in rows], [r["quality"] == 0 for r in rows])
