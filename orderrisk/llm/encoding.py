@@ -38,11 +38,13 @@ class WordEncoder:
         ends = [i for token, i in self.tokenizer.get_vocab(False).items() if token.endswith("</w>")]
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
         self.ends_word[ends] = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.folds_case = '"Lowercase"' in vocabulary
         self.keep = keep
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [t.split() for t in texts]
+        split = [self._folded(t).split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
         self._learn(new)
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -51,6 +53,11 @@ class WordEncoder:
                 del self.known[word]
         return encoded
 
+    def _folded(self, text: bytes) -> bytes:
+        """In lower case where the tokenizer does the same, so that fewer words differ; not if that made a special token."""
+        low = text.lower() if self.folds_case else text
+        return text if any(s in low for s in self.special) else low
+
     def _learn(self, words: set[bytes]) -> None:
         """Cache the ids of new words; plain ones, with or without a closing comma or full stop, in a single call."""
         known = self.known

@@ -22,7 +22,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
 UNKNOWN = "und"
-MIN_SCORE = 0.5
+MIN_SCORE = 0.4
 # Labelled documents that the network is trained on at most, and bytes read of each.
 TRAINING_DOCUMENTS = 3000
 TRAINING_BYTES = 2048
@@ -90,8 +90,8 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def train_network(texts: list[bytes], languages: list[str], epochs: int = 6, seed: int = 7) -> ByteNetwork:
-    """Train by stochastic gradient descent with momentum scaling on windows of the labelled texts."""
+def train_network(texts: list[bytes], languages: list[str], steps: int = 1500, seed: int = 7) -> ByteNetwork:
+    """Train by stochastic gradient descent, scaled by recent gradients, on windows of the labelled texts."""
     names, rng = sorted(set(languages)), np.random.default_rng(seed)
     net = ByteNetwork(names, [rng.normal(0, 0.3, (w, CLASSES, FILTERS)).astype(np.float32) for w in WIDTHS],
                       rng.normal(0, 0.1, (FILTERS * len(WIDTHS), len(names))).astype(np.float32),
@@ -107,7 +107,7 @@ def train_network(texts: list[bytes], languages: list[str], epochs: int = 6, see
     y = np.array(truth)
     weights = [*net.filters, net.out, net.bias]
     squares = [np.zeros_like(w) for w in weights]
-    for _ in range(epochs):
+    for _ in range(-(-steps * 64 // len(x))):
         for rows in np.array_split(rng.permutation(len(x)), -(-len(x) // 64)):
             for w, s, g in zip(weights, squares, _gradients(net, x[rows], y[rows])):
                 s *= 0.95
