@@ -22,7 +22,7 @@ def col(c: str | Column) -> Column:
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Exact seconds from ``start`` to ``end`` for zone-less timestamps; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", col(start), col(end))
+    return (col(end).cast("timestamp_ntz") - col(start).cast("timestamp_ntz")).cast("interval second").cast("long")
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:

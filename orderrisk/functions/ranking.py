@@ -123,53 +123,25 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     ``percentile``/``quantile_cont``.  Groups without non-null values are absent.
     """
     x = df.select(*group_cols, _c(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    if max_group_size(x, group_cols) <= _group_limit(x, max_group_rows):
-        return _small_group_quantiles(x, group_cols, probs, count_col)
-    ranked = running_totals(x, group_cols, [F.col("_x")], {}, rank_col="_r", n_slices=n_slices,
-                            max_group_rows=0)
-    sizes = x.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m"))
-    need_cols = {}
+    # Counting equal values first keeps a value that most rows share from filling one task.
+    counts = x.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_totals(counts, group_cols, [F.col("_x")], {"_upto": F.col("_n")}, rank_col=None, n_slices=n_slices,
+                          max_group_rows=max_group_rows)
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_m"))
+    joined = _null_safe_join(upto, sizes, list(group_cols))
+    aggs = [F.first("_m").alias("_m")]
     for i, p in enumerate(probs.values()):
         pos = F.lit(float(p)) * (F.col("_m") - 1)
-        need_cols[f"_lo{i}"] = F.floor(pos).cast("long") + 1
-        need_cols[f"_hi{i}"] = F.ceil(pos).cast("long") + 1
-        need_cols[f"_fr{i}"] = pos - F.floor(pos)
-    need = sizes.withColumns(need_cols)
-    joined = _null_safe_join(ranked, need, list(group_cols))
-    keep = None
-    for i in range(len(probs)):
-        term = (F.col("_r") == F.col(f"_lo{i}")) | (F.col("_r") == F.col(f"_hi{i}"))
-        keep = term if keep is None else keep | term
-    picked = joined.where(keep)
-    aggs = [F.first("_m").alias("_m")]
-    for i in range(len(probs)):
-        aggs += [F.max(F.when(F.col("_r") == F.col(f"_lo{i}"), F.col("_x"))).alias(f"_a{i}"),
-                 F.max(F.when(F.col("_r") == F.col(f"_hi{i}"), F.col("_x"))).alias(f"_b{i}"),
-                 F.first(f"_fr{i}").alias(f"_f{i}")]
-    grouped = picked.groupBy(*group_cols).agg(*aggs)
+        aggs += [F.min(F.when(F.col("_upto") > F.floor(pos), F.col("_x"))).alias(f"_a{i}"),
+                 F.min(F.when(F.col("_upto") > F.ceil(pos), F.col("_x"))).alias(f"_b{i}"),
+                 F.first(pos - F.floor(pos)).alias(f"_f{i}")]
     outs = [F.col(g) for g in group_cols]
     if count_col:
         outs.append(F.col("_m").alias(count_col))
     for i, name in enumerate(probs):
         a, b, f = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_f{i}")
         outs.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(name))
-    return grouped.select(*outs)
-
-
-def _small_group_quantiles(x: DataFrame, group_cols: Sequence[str], probs: Mapping[str, float],
-                           count_col: str | None) -> DataFrame:
-    """Same result as the sliced path for groups that fit one task: a sorted array per group."""
-    g = x.groupBy(*group_cols).agg(F.sort_array(F.collect_list("_x")).alias("_arr"))
-    m = F.size("_arr")
-    outs = [F.col(c) for c in group_cols]
-    if count_col:
-        outs.append(m.cast("long").alias(count_col))
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (m - 1)
-        lo, hi = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
-        a, b, f = F.element_at("_arr", lo + 1), F.element_at("_arr", hi + 1), pos - F.floor(pos)
-        outs.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(name))
-    return g.select(*outs)
+    return joined.groupBy(*group_cols).agg(*aggs).select(*outs)
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, float],

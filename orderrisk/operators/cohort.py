@@ -72,7 +72,8 @@ def split_column(ts: str = "order_purchase_timestamp", bounds: Sequence[dt.datet
     t = F.col(ts)
     expr = None
     for name, lo, hi in zip(names, bounds[:-1], bounds[1:]):
-        cond = (t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz"))
+        # As text: a datetime literal would be shifted by the session's time zone.
+        cond = (t >= F.lit(str(lo)).cast("timestamp_ntz")) & (t < F.lit(str(hi)).cast("timestamp_ntz"))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 

@@ -36,7 +36,7 @@ def score_histogram(scores: DataFrame, split: str | None = "test", group: Sequen
     ranked = running_totals(hist, list(group), [F.col("score").desc()],
                             {"tp": F.col("p"), "fp": F.col("q")}, rank_col="point")
     totals = hist.groupBy(*group).agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
-    return ranked.join(totals, list(group))
+    return ranked.join(F.broadcast(totals), list(group))  # one row per scenario and model
 
 
 def roc_curve(scores: DataFrame, split: str = "test") -> DataFrame:
@@ -126,7 +126,7 @@ def ranked_orders(scores: DataFrame, split: str = "test") -> DataFrame:
     ranked = running_totals(rows, list(GROUP), [F.col("score").desc(), F.col("order_id")],
                             {"cum_pos": F.col("label").cast("long")}, rank_col="rank")
     totals = rows.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n"), F.sum("label").cast("long").alias("n_pos"))
-    return ranked.join(totals, list(GROUP))
+    return ranked.join(F.broadcast(totals), list(GROUP))  # one row per scenario and model
 
 
 def _k(pct: int) -> Column:

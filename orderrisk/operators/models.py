@@ -27,6 +27,7 @@ BOOSTED_DEFAULTS = {
     "n_rounds": 500, "learning_rate": 0.05, "max_depth": 6, "num_leaves": 31,
     "min_child_samples": 20, "subsample": 1.0, "colsample": 1.0,
 }
+FIT_PARTITIONS = 8
 MODEL_NAMES = ("dummy", "logistic", "random_forest", "boosted")
 
 
@@ -100,6 +101,8 @@ def fit_model(features: DataFrame, scenario: str, kind: str, params: dict | None
     prep = fit_preparation(features, inputs, with_scaling=(kind == "logistic"))
     rows = features.where(F.col("split").isin(*train_splits)).withColumn("split", F.lit("train"))
     train, sum_w = weighted_rows(rows, target)
+    # Samples and bins depend on how rows are laid out, so every fit sees the same layout.
+    train = train.repartition(FIT_PARTITIONS, "order_id").sortWithinPartitions("order_id")
     stages = [prep.transformer(scaled=(kind == "logistic")),
               VectorAssembler(inputCols=prep.input_columns(), outputCol="features", handleInvalid="error"),
               estimator(kind, sum_w, params, seed)]

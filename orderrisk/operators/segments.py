@@ -134,7 +134,7 @@ def _fit_once(points: DataFrame, k: int, seed: int) -> KMeansModel:
 
 def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED,
                  cache: bool = True) -> Segmentation:
-    """Lowest-inertia K-means over ``restarts`` seeded fits (seeds seed, seed+1, ...).
+    """Lowest-inertia K-means over ``restarts`` seeded fits (no two values of ``seed`` share a restart).
 
     ``cache=False`` when the caller already holds ``points`` cached.
     """
@@ -143,7 +143,7 @@ def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int
         points = points.persist()
     try:
         with ThreadPoolExecutor(max_workers=RESTART_PARALLELISM) as pool:
-            models = list(pool.map(lambda s: _fit_once(points, k, s), [seed + i for i in range(restarts)]))
+            models = list(pool.map(lambda s: _fit_once(points, k, s), [seed * restarts + i for i in range(restarts)]))
         costs = [m.summary.trainingCost for m in models]
         best = models[int(np.argmin(costs))]
     finally:

@@ -84,9 +84,9 @@ SELECT phase, 'Q' || b::VARCHAR AS quartile, n, diss_rate,
 FROM g ORDER BY phase, quartile"""
 
 CLIPPED_DISTRIBUTION_SQL = "WITH" + FRAME_CTE + """,
-m AS (SELECT 'seller_phase_days' AS measure, target_broad::VARCHAR AS grp, least(greatest(seller_phase_days, 0.0), 30.0) AS v FROM af
-      UNION ALL SELECT 'logistics_phase_days', target_broad::VARCHAR, least(greatest(logistics_phase_days, 0.0), 30.0) FROM af
-      UNION ALL SELECT 'estimation_error', target_broad::VARCHAR, least(greatest(estimation_error, -30.0), 30.0) FROM af)
+m AS (SELECT 'seller_phase_days' AS measure, target_broad::VARCHAR AS grp, CASE WHEN seller_phase_days IS NOT NULL THEN least(greatest(seller_phase_days, 0.0), 30.0) END AS v FROM af
+      UNION ALL SELECT 'logistics_phase_days', target_broad::VARCHAR, CASE WHEN logistics_phase_days IS NOT NULL THEN least(greatest(logistics_phase_days, 0.0), 30.0) END FROM af
+      UNION ALL SELECT 'estimation_error', target_broad::VARCHAR, CASE WHEN estimation_error IS NOT NULL THEN least(greatest(estimation_error, -30.0), 30.0) END FROM af)
 SELECT measure, grp AS "group", count(*)::BIGINT AS n, quantile_cont(v, 0.0) AS min, quantile_cont(v, 0.25) AS q25,
        quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q75, quantile_cont(v, 1.0) AS max
 FROM m WHERE v IS NOT NULL AND grp IS NOT NULL GROUP BY measure, grp"""

@@ -185,7 +185,8 @@ def test_scenario_significance(spark: SparkSession, source_dir: str) -> DataFram
     """DeLong tests of S1 against S2 per model and of logistic against tree models within S2."""
     s = study(spark, source_dir)
     scores = model_scores(s, ("logistic", "random_forest", "boosted"), ("S1", "S2"))
-    rows = E.compare_models(scores)
+    named = F.when(F.col("model_A") == F.col("model_B"), F.col("comparison")).otherwise(F.concat(F.lit("S2 "), "comparison"))
+    rows = E.compare_models(scores).withColumn("comparison", named)
     stored = s.store.put("scenario_significance", rows, [])
     write_stage(E.significance_verdict(stored), s.path("reports/scenario_significance_verdict"), [])
     return stored

@@ -59,11 +59,25 @@ class Study:
         return self.store.get("scores_standin", lambda: standin_scores(self.features()), ["scenario"])
 
 
-_STUDIES: dict[tuple[int, str], Study] = {}
+def source_state(spark: SparkSession, source_dir: str) -> frozenset:
+    """Name, size and time of every input file: equal only while the raw tables are unchanged."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = set()
+    while files.hasNext():
+        file = files.next()
+        found.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return frozenset(found)
+
+
+_STUDIES: dict[tuple[int, str], tuple[frozenset, Study]] = {}
 
 
 def study(spark: SparkSession, source_dir: str) -> Study:
-    key = (id(spark), source_dir)
-    if key not in _STUDIES:
-        _STUDIES[key] = Study(spark, source_dir)
-    return _STUDIES[key]
+    """The study of one source folder; its stored stages are built anew once an input file has changed."""
+    key, state = (id(spark), source_dir), source_state(spark, source_dir)
+    if key not in _STUDIES or _STUDIES[key][0] != state:
+        if key in _STUDIES:
+            _STUDIES[key][1].store.forget()
+        _STUDIES[key] = (state, Study(spark, source_dir))
+    return _STUDIES[key][1]

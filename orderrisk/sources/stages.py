@@ -112,8 +112,10 @@ class StageStore:
                 return self.spark.read.parquet(self.path(name)).select(*self._done[name])
             return self.put(name, build(), partition_by)
 
-    def has(self, name: str) -> bool:
-        return name in self._done
+    def forget(self) -> None:
+        """Build every stage anew, over its old copy, when it is next asked for."""
+        with StageStore._lock:
+            self._done.clear()
 
     def read(self, name: str, required: bool = True) -> DataFrame | None:
         if name not in self._done and not required:
