@@ -10,8 +10,9 @@ from itertools import chain
 import numpy as np
 
 # Words kept per Python worker; about 200 bytes each. The first ones met stay, which include all frequent words.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 900_000
 # Western European letters, perhaps closed by a comma or full stop: one word for any split pattern.
+CLOSING_MARK = re.compile(rb"(?<=[A-Za-z])[,.](?=[ \n])")
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
@@ -54,9 +55,12 @@ class WordEncoder:
         return encoded
 
     def _folded(self, text: bytes) -> bytes:
-        """In lower case where the tokenizer does the same, so that fewer words differ; not if that made a special token."""
+        """The text with fewer different words: in lower case where the tokenizer does the same, closing marks set apart.
+
+        Texts that hold special tokens, or would in lower case, stay as they are.
+        """
         low = text.lower() if self.folds_case else text
-        return text if any(s in low for s in self.special) else low
+        return text if any(s in low for s in self.special) else CLOSING_MARK.sub(rb" \g<0>", low)
 
     def _learn(self, words: set[bytes]) -> None:
         """Cache the ids of new words; plain ones, with or without a closing comma or full stop, in a single call."""
