@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 
 # Words kept per Python worker; about 200 bytes each. The first ones met stay, which include all frequent words.
-CACHED_WORDS = 900_000
+CACHED_WORDS = 700_000
 # Western European letters, perhaps closed by a comma or full stop: one word for any split pattern.
 CLOSING_MARK = re.compile(rb"(?<=[A-Za-z])[,.](?=[ \n])")
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
