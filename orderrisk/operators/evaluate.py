@@ -36,7 +36,7 @@ def score_histogram(scores: DataFrame, split: str | None = "test", group: Sequen
     ranked = running_totals(hist, list(group), [F.col("score").desc()],
                             {"tp": F.col("p"), "fp": F.col("q")}, rank_col="point")
     totals = hist.groupBy(*group).agg(F.sum("p").alias("n_pos"), F.sum("q").alias("n_neg"))
-    return ranked.join(F.broadcast(totals), list(group))  # one row per scenario and model
+    return ranked.join(F.broadcast(totals), list(group))  # one row per group of a bounded set
 
 
 def roc_curve(scores: DataFrame, split: str = "test") -> DataFrame:
@@ -63,21 +63,21 @@ def pr_curve(scores: DataFrame, split: str = "test") -> DataFrame:
     return pts.unionByName(end)
 
 
-def ranking_metrics(scores: DataFrame, split: str = "test") -> DataFrame:
+def ranking_metrics(scores: DataFrame, split: str | None = "test", group: Sequence[str] = GROUP) -> DataFrame:
     """Exact ROC-AUC (ties half) and average precision per group; NULL when a class is absent."""
-    h = score_histogram(scores, split)
-    return h.groupBy(*GROUP).agg(
+    h = score_histogram(scores, split, group)
+    return h.groupBy(*group).agg(
         F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"),
         F.sum(F.col("q") * (F.col("tp") - F.col("p") / 2.0)).alias("_auc_num"),
         F.sum(safe_ratio(F.col("p") * F.col("tp"), F.col("tp") + F.col("fp"), 0.0)).alias("_ap_num"),
     ).select(
-        *GROUP, "n_pos", "n_neg",
+        *group, "n_pos", "n_neg",
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_auc_num") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
         F.when(F.col("n_pos") > 0, F.col("_ap_num") / F.col("n_pos")).alias("pr_auc"))
 
 
-def brier(scores: DataFrame, split: str = "test") -> DataFrame:
-    return _rows(scores, split).groupBy(*GROUP).agg(
+def brier(scores: DataFrame, split: str = "test", group: Sequence[str] = GROUP) -> DataFrame:
+    return _rows(scores, split).groupBy(*group).agg(
         F.avg(F.pow(F.col("score") - F.col("label"), 2)).alias("brier_score"))
 
 

@@ -120,6 +120,27 @@ def score_orders(model: PipelineModel, features: DataFrame, scenario: str, name:
                       vector_to_array("probability")[1].cast("double").alias("score"))
 
 
+def explain_logistic_scores(fitted: FittedModel, features: DataFrame, split: str = "test") -> DataFrame:
+    """(order_id, feature, contribution, score, rank): what each input moves an order's log-odds from an average train order.
+
+    A contribution is coefficient times (prepared value - its mean over train rows), summed over a text column's
+    indicators. Rank 1 has the highest one; ties go by name. Ranks are made within each row, without a shuffle.
+    """
+    prep, columns = fitted.prep, fitted.prep.input_columns()
+    prepared = fitted.pipeline.stages[0].transform(features.where(F.col("split") == "train"))
+    means = prepared.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    owners = [*prep.numeric, *(c for c in prep.categorical for _ in range(len(prep.levels[c]) + 1))]
+    moved: dict[str, F.Column] = {}
+    for owner, column, weight in zip(owners, columns, fitted.pipeline.stages[-1].coefficients.toArray().tolist()):
+        part = F.lit(weight) * (F.col(column) - F.lit(means[column]))
+        moved[owner] = moved[owner] + part if owner in moved else part
+    # Negated, so that the ascending order of structs puts the highest first and equal ones by name.
+    ranked = F.array_sort(F.array(*[F.struct((-c).alias("down"), F.lit(name).alias("feature")) for name, c in moved.items()]))
+    rows = fitted.pipeline.transform(features.where(F.col("split") == split))
+    return rows.select("order_id", vector_to_array("probability")[1].alias("score"), F.posexplode(ranked).alias("at", "of")).select(
+        "order_id", "of.feature", (-F.col("of.down")).alias("contribution"), "score", (F.col("at") + 1).alias("rank"))
+
+
 def uniform_draw(seed: int, *cols) -> F.Column:
     """A repeatable uniform number in [0, 1) from a 64-bit hash of the given columns."""
     h = F.xxhash64(F.lit(seed), *cols)

@@ -83,17 +83,14 @@ def model_path(s: Study, scenario: str, name: str) -> str:
     return s.path(f"models/{scenario}_{name}")
 
 
-_FITTED: dict[tuple[str, str, str], M.FittedModel] = {}
-
-
 def fitted_model(s: Study, scenario: str, kind: str) -> M.FittedModel:
-    """Fit (once per process) and save one scenario's model."""
-    key = (s.store.root, scenario, kind)
-    if key not in _FITTED:
+    """Fit (once per state of the source) and save one scenario's model."""
+    key = (scenario, kind)
+    if key not in s.models:
         fm = M.fit_model(s.features(), scenario, kind)
         fm.pipeline.write().overwrite().save(model_path(s, scenario, kind))
-        _FITTED[key] = fm
-    return _FITTED[key]
+        s.models[key] = fm
+    return s.models[key]
 
 
 def model_scores(s: Study, kinds: tuple[str, ...], scenarios: tuple[str, ...] = SCENARIO_NAMES) -> DataFrame:

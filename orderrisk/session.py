@@ -48,6 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not fallback and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
     target = fallback or tempfile.mkdtemp(prefix="orderrisk-ckpt-")
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
@@ -62,9 +64,5 @@ def workspace(spark: SparkSession) -> str:
     It lives inside the shared checkpoint folder so every executor can read it; each process gets
     its own sub-folder, so reruns never read a half-written table of another run.
     """
-    base = checkpoint_dir(spark)
-    if base is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir (a folder every executor can reach) before running jobs")
-        base = ensure_checkpoint_dir(spark)
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/orderrisk-{_RUN_ID}"

@@ -18,6 +18,8 @@ from orderrisk.plans import driver_sql as ds
 from orderrisk.plans import error_jobs as ej
 from orderrisk.plans import history_jobs as hj
 from orderrisk.plans import model_jobs as mj
+from orderrisk.plans import monitor_jobs as wj
+from orderrisk.plans import monitor_sql as ws
 from orderrisk.plans import prepare_sql as ps
 from orderrisk.plans import scorecard_jobs as sj
 from orderrisk.plans import segment_jobs as kj
@@ -95,6 +97,9 @@ PAIRS = [
     (hj.cold_start_fill, ds.COLD_START_FILL_SQL),
     (hj.attach_history, ds.ATTACH_HISTORY_SQL),
     (hj.history_summary, ds.HISTORY_SUMMARY_SQL),
+    (hj.seller_history_as_known, ws.SELLER_HISTORY_AS_KNOWN_SQL),
+    (wj.feature_drift, ws.FEATURE_DRIFT_SQL),
+    (wj.monitor_risk_model, ws.MONITOR_RISK_MODEL_SQL),
     (mj.imputation_medians, ps.IMPUTATION_MEDIANS_SQL),
     (mj.kept_category_levels, ps.KEPT_CATEGORY_LEVELS_SQL),
     (mj.scaling_statistics, ps.SCALING_STATISTICS_SQL),
