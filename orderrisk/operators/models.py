@@ -27,7 +27,8 @@ BOOSTED_DEFAULTS = {
     "n_rounds": 500, "learning_rate": 0.05, "max_depth": 6, "num_leaves": 31,
     "min_child_samples": 20, "subsample": 1.0, "colsample": 1.0,
 }
-FIT_PARTITIONS = 8
+# Training rows of one partition; a few dozen inputs make this some ten megabytes.
+FIT_ROWS = 50_000
 MODEL_NAMES = ("dummy", "logistic", "random_forest", "boosted")
 
 
@@ -43,15 +44,15 @@ class FittedModel:
         return self.prep.feature_names
 
 
-def weighted_rows(features: DataFrame, target: str, split: str = "train") -> tuple[DataFrame, float]:
-    """Rows of ``split`` with ``label`` and a balanced ``weight``; also the weight total."""
+def weighted_rows(features: DataFrame, target: str, split: str = "train") -> tuple[DataFrame, int, float]:
+    """Rows of ``split`` with ``label`` and a balanced ``weight``; also their number and the weight total."""
     rows = features.where(F.col("split") == split).withColumn("label", F.col(target).cast("double"))
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("p")).first()
     n, p = int(counts["n"]), int(counts["p"])
     w1 = n / (2.0 * p) if p else 0.0
     w0 = n / (2.0 * (n - p)) if n - p else 0.0
     weighted = rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(w1)).otherwise(F.lit(w0)))
-    return weighted, w1 * p + w0 * (n - p)
+    return weighted, n, w1 * p + w0 * (n - p)
 
 
 def boosted_estimator(params: dict | None = None, seed: int = SEED, validation_col: str | None = None) -> GBTClassifier:
@@ -100,9 +101,9 @@ def fit_model(features: DataFrame, scenario: str, kind: str, params: dict | None
     assert_no_leakage(inputs, name=scenario)
     prep = fit_preparation(features, inputs, with_scaling=(kind == "logistic"))
     rows = features.where(F.col("split").isin(*train_splits)).withColumn("split", F.lit("train"))
-    train, sum_w = weighted_rows(rows, target)
-    # Samples and bins depend on how rows are laid out, so every fit sees the same layout.
-    train = train.repartition(FIT_PARTITIONS, "order_id").sortWithinPartitions("order_id")
+    train, n, sum_w = weighted_rows(rows, target)
+    # Samples and bins depend on how rows are laid out, so the same rows always get the same layout.
+    train = train.repartition(-(-n // FIT_ROWS) or 1, "order_id").sortWithinPartitions("order_id")
     stages = [prep.transformer(scaled=(kind == "logistic")),
               VectorAssembler(inputCols=prep.input_columns(), outputCol="features", handleInvalid="error"),
               estimator(kind, sum_w, params, seed)]
