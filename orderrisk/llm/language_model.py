@@ -15,6 +15,7 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,16 +147,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
             doc, pairs, times = doc[~here], pairs[~here], times[~here]
             bucket = (pairs * 0x9E3779B1 % (1 << 31)) % buckets
             order = np.argsort(bucket, kind="stable")
-            ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-            blank = pa.nulls(buckets)
-            yield table_batch(PAIRS, [name] * buckets, np.arange(buckets), blank.cast(PAIRS.field("doc_ids").type),
+            # Only buckets that get pairs make a row, so rows never outnumber pairs however many buckets there are.
+            used, sizes = np.unique(bucket, return_counts=True)
+            ends, blank = np.cumsum(sizes), pa.nulls(len(used))
+            yield table_batch(PAIRS, np.full(len(used), name), used, blank.cast(PAIRS.field("doc_ids").type),
                               blank.cast(PAIRS.field("words").type), blank.cast(PAIRS.field("sums").type),
                               _lists(doc[order], ends, pa.int32()), _lists(pairs[order], ends, pa.int64()), _lists(times[order], ends, pa.int32()))
 
     def count_and_score(rows: pa.Table) -> pa.Table:
         base = rows.filter(rows["doc_ids"].is_valid()).select(SUMS.names)
         rest = rows.filter(rows["doc_ids"].is_null()).combine_chunks()
-        ends = np.cumsum(np.array([len(x) for x in rest["pairs"]], np.int64))
+        ends = np.cumsum(pc.list_value_length(rest["pairs"]).to_numpy(), dtype=np.int64)
         doc, pairs, times = (rest[c].combine_chunks().flatten().to_numpy() for c in ("docs", "pairs", "times"))
         if not len(pairs):
             return base
