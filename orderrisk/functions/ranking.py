@@ -5,74 +5,44 @@ exact ``percentile`` keeps a whole group's values in one buffer.  Both break whe
 a large share of all rows (one score table per model, one hot zip prefix, one big seller).
 
 Here rows are range-partitioned on ``(group, order)`` into slices, so a hot group spans many
-slices.  Each slice is ranked locally; per-slice totals (at most groups + slices rows) give each
-slice its offset, and offset + local value is the exact global result.  The sliced table is
+slices.  Each slice is ranked locally, and the totals of a group's earlier slices give the rows of
+its later ones their offset; offset + local value is the exact global result.  The sliced table is
 checkpointed so the slice assignment is fixed even if a task is retried.
-
-The sliced path costs a range shuffle and a checkpoint, so every helper first measures its
-largest group (one small aggregate).  Groups at or below ``max_group_rows`` (default one million
-rows, a few MB per task) use the plain single-task window or sorted-array aggregate; larger ones
-take the sliced path.  Both give identical results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderrisk.session import ensure_checkpoint_dir
+
 
 def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_rk_{k}"))
-        cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_rk_{k}" for k in keys])
-
-
-MAX_GROUP_ROWS = 1_000_000
-
-
-def max_group_size(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Rows in the largest group (0 for an empty input)."""
-    if not group_cols:
-        return int(df.count())
-    row = df.groupBy(*group_cols).count().agg(F.max("count")).first()
-    return int(row[0] or 0)
-
-
-def _group_limit(df: DataFrame, limit: int | None) -> int:
-    if limit is not None:
-        return limit
-    return int(df.sparkSession.conf.get("orderrisk.maxGroupRows", str(MAX_GROUP_ROWS)))
-
-
-def default_slices(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    r = right.withColumnsRenamed({k: f"_rk_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_rk_{k}")) for k in keys])
+    return left.join(r, same, how).drop(*[f"_rk_{k}" for k in keys])
 
 
 def slice_by_range(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
-                   n_slices: int | None = None, checkpoint: bool = True) -> DataFrame:
+                   n_slices: int | None = None) -> DataFrame:
     """Add ``_slice``: contiguous ranges of (group, order), with a fixed assignment."""
-    from orderrisk.session import workspace
-    workspace(df.sparkSession)
-    n = n_slices or default_slices(df)
-    sliced = (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *[_c(o) for o in order])
-              .withColumn("_slice", F.spark_partition_id()))
-    return sliced.checkpoint(eager=True) if checkpoint else sliced
+    ensure_checkpoint_dir(df.sparkSession)
+    n = n_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (df.repartitionByRange(n, *[F.col(g) for g in group_cols], *[_c(o) for o in order])
+            .withColumn("_slice", F.spark_partition_id()).checkpoint())
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, rank_col: str | None = "_rank",
-                   n_slices: int | None = None, checkpoint: bool = True,
-                   max_group_rows: int | None = None, exclusive: bool = False) -> DataFrame:
+                   n_slices: int | None = None, exclusive: bool = False) -> DataFrame:
     """Per group in ``order``: 1-based row rank and running sums of ``sums``.
 
     Sums include the current row, or only earlier rows (0 for the first) with ``exclusive``.
@@ -80,42 +50,32 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     ``order`` must be a total order within each group when the rank is used (end it with a key).
     """
     sums = dict(sums or {})
-    names = list(sums)
-    if max_group_size(df, group_cols) <= _group_limit(df, max_group_rows):
-        w = Window.partitionBy(*group_cols).orderBy(*[_c(o) for o in order])
-        frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-        new = {n: F.coalesce(F.sum(e).over(frame), F.lit(0)) for n, e in sums.items()}
-        if rank_col:
-            new[rank_col] = F.row_number().over(w).cast("long")
-        return df.withColumns(new)
-    staged = df.withColumns({f"_v{i}": sums[n] for i, n in enumerate(names)}) if names else df
-    sliced = slice_by_range(staged, group_cols, order, n_slices, checkpoint)
+    values = {f"_v{i}": e for i, e in enumerate(sums.values())} | ({"_one": F.lit(1).cast("long")} if rank_col else {})
+    sliced = slice_by_range(df.withColumns(values), group_cols, order, n_slices)
     part = [*group_cols, "_slice"]
-    ordered_w = Window.partitionBy(*part).orderBy(*[_c(o) for o in order])
-    frame_w = ordered_w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-    local = sliced.withColumns({
-        "_n_local": F.row_number().over(ordered_w),
-        **{f"_l{i}": F.coalesce(F.sum(f"_v{i}").over(frame_w), F.lit(0)) for i in range(len(names))},
-    })
-    totals = sliced.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n_slice"), *[F.sum(f"_v{i}").alias(f"_t{i}") for i in range(len(names))])
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *part,
-        F.coalesce(F.sum("_n_slice").over(before), F.lit(0)).alias("_n_off"),
-        *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}") for i in range(len(names))])
-    out = _null_safe_join(local, offsets, part)
-    new = {n: F.col(f"_l{i}") + F.col(f"_o{i}") for i, n in enumerate(names)}
+    totals = sliced.groupBy(*part).agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Slices are contiguous, so only the group that a slice begins with can have rows in earlier ones:
+    # there are never more offsets than slices.
+    offsets = (totals.select(*part, F.count("*").over(earlier).alias("_slices_before"),
+                             *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values])
+               .where("_slices_before > 0").drop("_slices_before"))
+    in_order = Window.partitionBy(*part).orderBy(*[_c(o) for o in order])
+
+    def total(value: str, last: int) -> Column:
+        local = F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, last))
+        return F.coalesce(local, F.lit(0)) + F.coalesce(F.col(f"{value}_before"), F.lit(0))
+
+    new = {name: total(f"_v{i}", -1 if exclusive else Window.currentRow) for i, name in enumerate(sums)}
     if rank_col:
-        new[rank_col] = (F.col("_n_local") + F.col("_n_off")).cast("long")
-    out = out.withColumns(new)
-    drop = ["_slice", "_n_local", "_n_off"] + [f"_{p}{i}" for p in "vlo" for i in range(len(names))]
-    return out.drop(*drop)
+        new[rank_col] = total("_one", Window.currentRow)
+    return (_null_safe_join(sliced, F.broadcast(offsets), part, "left").withColumns(new)
+            .drop("_slice", *values, *[f"{v}_before" for v in values]))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
                     probs: Mapping[str, float], count_col: str | None = None,
-                    n_slices: int | None = None, max_group_rows: int | None = None) -> DataFrame:
+                    n_slices: int | None = None) -> DataFrame:
     """Exact quantiles per group with linear interpolation between order statistics.
 
     For probability p over m non-null values the result sits at 0-based position p*(m-1):
@@ -125,9 +85,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     x = df.select(*group_cols, _c(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     # Counting equal values first keeps a value that most rows share from filling one task.
     counts = x.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_n"))
-    upto = running_totals(counts, group_cols, [F.col("_x")], {"_upto": F.col("_n")}, rank_col=None, n_slices=n_slices,
-                          max_group_rows=max_group_rows)
-    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_m"))
+    upto = running_totals(counts, group_cols, [F.col("_x")], {"_upto": F.col("_n")}, rank_col=None, n_slices=n_slices)
+    sizes = upto.groupBy(*group_cols).agg(F.sum("_n").alias("_m"))
     joined = _null_safe_join(upto, sizes, list(group_cols))
     aggs = [F.first("_m").alias("_m")]
     for i, p in enumerate(probs.values()):
@@ -151,9 +110,3 @@ def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str,
         F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("_val")) for c in columns
     ])).alias("_kv")).select(f"_kv.{name_col}", "_kv._val")
     return exact_quantiles(long, [name_col], "_val", probs, count_col=count_col)
-
-
-def global_rank(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
-                rank_col: str = "rank", sums: Mapping[str, Column] | None = None) -> DataFrame:
-    """Dense 1..n row rank per group in ``order`` plus optional running sums; skew-safe."""
-    return running_totals(df, group_cols, order, sums, rank_col=rank_col)

@@ -39,9 +39,8 @@ def test_missing_measures_are_not_counted(spark):
 
 def test_quantiles_with_one_value_in_most_rows(spark):
     rows = spark.range(1000).select(F.lit(1).alias("g"), F.when(F.col("id") < 900, 5.0).otherwise(F.col("id") * 1.0).alias("x"))
-    for limit in (None, 0):
-        got = exact_quantiles(rows, ["g"], "x", {"low": 0.1, "median": 0.5, "high": 0.95}, max_group_rows=limit).first()
-        assert (got["low"], got["median"], got["high"]) == (5.0, 5.0, 949.05)
+    got = exact_quantiles(rows, ["g"], "x", {"low": 0.1, "median": 0.5, "high": 0.95}).first()
+    assert (got["low"], got["median"], got["high"]) == (5.0, 5.0, 949.05)
 
 
 def test_shorter_fit_is_the_start_of_a_longer_one(spark):

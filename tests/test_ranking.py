@@ -1,4 +1,4 @@
-"""Skew-safe running totals and exact quantiles agree with pandas on both execution paths."""
+"""Skew-safe running totals and exact quantiles agree with pandas, however many slices a group spans."""
 
 from __future__ import annotations
 
@@ -8,14 +8,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderrisk.functions.ranking import exact_quantiles, running_totals
+from orderrisk.functions.ranking import exact_quantiles, running_totals, slice_by_range
 
 
-@pytest.fixture(params=["single_task", "sliced"])
-def path(spark, request):
-    spark.conf.set("orderrisk.maxGroupRows", "1000000" if request.param == "single_task" else "0")
-    yield request.param
-    spark.conf.unset("orderrisk.maxGroupRows")
+@pytest.fixture(params=[1, 8])
+def slices(request):
+    return request.param
 
 
 def _rows():
@@ -24,10 +22,10 @@ def _rows():
     return [("hot" if rnd.random() < 0.8 else rnd.choice("abc"), float(rnd.randint(0, 30)), i) for i in range(600)]
 
 
-def test_running_totals_match_pandas(spark, path):
+def test_running_totals_match_pandas(spark, slices):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, x double, id long")
-    got = running_totals(df, ["g"], [F.col("x").desc(), "id"], {"cx": F.col("x")}).toPandas()
+    got = running_totals(df, ["g"], [F.col("x").desc(), "id"], {"cx": F.col("x")}, n_slices=slices).toPandas()
     exp = pd.DataFrame(rows, columns=["g", "x", "id"]).sort_values(["g", "x", "id"], ascending=[True, False, True])
     exp["rank"] = exp.groupby("g").cumcount() + 1
     exp["cx"] = exp.groupby("g")["x"].cumsum()
@@ -36,16 +34,17 @@ def test_running_totals_match_pandas(spark, path):
     assert (m["cx"] - m["cx_got"]).abs().max() < 1e-9
 
 
-def test_exclusive_running_totals(spark, path):
+def test_exclusive_running_totals(spark, slices):
     df = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 2.0), ("s", 3, 4.0)], "g string, t int, v double")
-    got = {r["t"]: r["before"] for r in running_totals(df, ["g"], ["t"], {"before": F.col("v")}, exclusive=True).collect()}
+    got = {r["t"]: r["before"] for r in running_totals(df, ["g"], ["t"], {"before": F.col("v")}, exclusive=True,
+                                                            n_slices=slices).collect()}
     assert got == {1: 0.0, 2: 1.0, 3: 3.0}
 
 
-def test_exact_quantiles_match_pandas(spark, path):
+def test_exact_quantiles_match_pandas(spark, slices):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, x double, id long")
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"med": 0.5, "p90": 0.9, "q1": 0.25}).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"med": 0.5, "p90": 0.9, "q1": 0.25}, n_slices=slices).collect()}
     exp = pd.DataFrame(rows, columns=["g", "x", "id"]).groupby("g")["x"]
     for g, r in got.items():
         assert r["med"] == pytest.approx(exp.get_group(g).quantile(0.5))
@@ -53,6 +52,20 @@ def test_exact_quantiles_match_pandas(spark, path):
         assert r["q1"] == pytest.approx(exp.get_group(g).quantile(0.25))
 
 
-def test_median_of_even_count(spark, path):
+def test_median_of_even_count(spark, slices):
     df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 4)], "g int, x double")
-    assert exact_quantiles(df, ["g"], "x", {"m": 0.5}).first()["m"] == 2.5
+    assert exact_quantiles(df, ["g"], "x", {"m": 0.5}, n_slices=slices).first()["m"] == 2.5
+
+
+def test_hot_group_spans_slices(spark):
+    rows = spark.range(8000).select(F.when(F.col("id") % 10 < 9, "hot").otherwise("cold").alias("g"), "id")
+    sizes = [r["count"] for r in slice_by_range(rows, ["g"], ["id"], 8).groupBy("_slice").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2000
+
+
+def test_groups_may_be_null_or_absent(spark):
+    rows = spark.createDataFrame([(None, i) for i in range(50)] + [("a", i) for i in range(5)], "g string, id int")
+    ranked = running_totals(rows, ["g"], ["id"], n_slices=8).collect()
+    assert len(ranked) == 55 and all(r["_rank"] == r["id"] + 1 for r in ranked)
+    assert [r["_rank"] for r in running_totals(rows.where("g is null"), [], ["id"], n_slices=4).orderBy("id").collect()] == list(range(1, 51))
+    assert running_totals(rows.limit(0), ["g"], ["id"]).count() == 0
