@@ -15,11 +15,11 @@ from orderrisk.sources.stages import StageStore
 class Study:
     """Raw tables plus lazily built, stored stages (cohort, roll-ups, master feature table)."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", state: frozenset = frozenset()):
         self.spark = spark
         self.source_dir = source_dir
         self.raw = RawTables(spark, source_dir, fmt)
-        self.store = StageStore(spark, source_dir)
+        self.store = StageStore(spark, source_dir, state)
         self.models: dict = {}  # fitted models by scenario and kind
         self.version = uuid.uuid4().hex[:12]  # another one whenever the source changes
 
@@ -81,7 +81,5 @@ def study(spark: SparkSession, source_dir: str) -> Study:
     """The study of one source folder; its stored stages are built anew once an input file has changed."""
     key, state = (id(spark), source_dir), source_state(spark, source_dir)
     if key not in _STUDIES or _STUDIES[key][0] != state:
-        if key in _STUDIES:
-            _STUDIES[key][1].store.forget()
-        _STUDIES[key] = (state, Study(spark, source_dir))
+        _STUDIES[key] = (state, Study(spark, source_dir, state=state))
     return _STUDIES[key][1]

@@ -59,10 +59,13 @@ _RUN_ID = uuid.uuid4().hex[:12]
 
 
 def workspace(spark: SparkSession) -> str:
-    """Folder for stage tables, models and result files of this process.
+    """Folder for stage tables, models and result files.
 
-    It lives inside the shared checkpoint folder so every executor can read it; each process gets
-    its own sub-folder, so reruns never read a half-written table of another run.
+    The setting ``orderrisk.workspace`` names a folder that outlives the process: reruns overwrite their tables there,
+    and later jobs find stored results such as tuning trials. One process at a time may write to it. Without the
+    setting, each process gets a folder of its own inside the shared checkpoint folder.
     """
     base = ensure_checkpoint_dir(spark)
+    if kept := spark.conf.get("orderrisk.workspace", None):
+        return kept.rstrip("/")
     return f"{base.rstrip('/')}/orderrisk-{_RUN_ID}"

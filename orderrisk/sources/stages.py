@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,7 +80,7 @@ def read_json_object(spark: SparkSession, path: str) -> dict:
 
 
 class StageStore:
-    """Stage tables of one raw-table folder inside the session workspace.
+    """Stage tables of one raw-table folder, whose files are described by ``state``, inside the session workspace.
 
     ``get(name, build)`` builds a stage once per process, writes it, and returns the table read
     back from storage, so later jobs share one stored copy and start from a short lineage.
@@ -89,9 +89,10 @@ class StageStore:
     _built: dict[str, dict[str, list[str]]] = {}
     _lock = threading.RLock()
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, state: Iterable[tuple] = ()):
         self.spark = spark
-        tag = hashlib.sha1(source_dir.encode()).hexdigest()[:10]
+        # Changed files get another folder, so results of older data are never taken for theirs.
+        tag = hashlib.sha1(repr((source_dir, sorted(state))).encode()).hexdigest()[:10]
         self.root = f"{workspace(spark)}/src-{tag}"
         self._done = StageStore._built.setdefault(self.root, {})
 
@@ -112,14 +113,8 @@ class StageStore:
                 return self.spark.read.parquet(self.path(name)).select(*self._done[name])
             return self.put(name, build(), partition_by)
 
-    def forget(self) -> None:
-        """Build every stage anew, over its old copy, when it is next asked for."""
-        with StageStore._lock:
-            self._done.clear()
-
     def read(self, name: str, required: bool = True) -> DataFrame | None:
-        if name not in self._done and not required:
-            return None
+        """A stored table, also one that an earlier process left in a kept workspace."""
         df = read_stage(self.spark, self.path(name), required=required)
         return df.select(*self._done[name]) if name in self._done else df
 

@@ -6,7 +6,10 @@ import tempfile
 
 import pytest
 
+from orderrisk.plans import boosted_jobs
+from orderrisk.plans.study import study
 from orderrisk.sources.raw import SchemaMismatch, read_raw
+from orderrisk.sources.stages import StageStore
 
 
 def test_schema_mismatch_fails(spark):
@@ -33,3 +36,26 @@ def test_csv_reader_uses_declared_types(spark):
         fh.write("product_category_name,product_category_name_english\nbeleza_saude,health_beauty\n")
     r = read_raw(spark, folder, "category_translation", fmt="csv").first()
     assert r["product_category_name_english"] == "health_beauty"
+
+
+def test_kept_workspace_serves_later_processes(spark, monkeypatch):
+    folder, source = tempfile.mkdtemp(prefix="workspace-test-"), tempfile.mkdtemp(prefix="raw-test-")
+
+    def new_process():
+        monkeypatch.setattr(StageStore, "_built", {})
+        monkeypatch.setattr("orderrisk.plans.study._STUDIES", {})
+        return study(spark, source)
+
+    spark.range(1).write.parquet(f"{source}/shop_orders.parquet")
+    spark.conf.set("orderrisk.workspace", folder)
+    try:
+        for best in (0.7, 0.8):  # the second search replaces the first
+            trials = [(0, 300, 0.1, 4, 15, 20, 0.8, 0.8, 0.6), (1, 400, 0.02, 5, 31, 20, 0.8, 0.8, best)]
+            new_process().store.put(boosted_jobs.TRIALS, spark.createDataFrame(trials, boosted_jobs.TRIAL_SCHEMA), [])
+        new_process()
+        row = boosted_jobs.best_params_table(spark, source).first()
+        assert (row["trial"], row["n_rounds"], row["val_auc"]) == (1, 400, 0.8)
+        spark.range(2).write.mode("overwrite").parquet(f"{source}/shop_orders.parquet")
+        assert boosted_jobs.best_params_table(spark, source).first()["trial"] is None
+    finally:
+        spark.conf.unset("orderrisk.workspace")
