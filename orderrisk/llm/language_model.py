@@ -1,187 +1,165 @@
 """Documents scored by a word-pair language model with stupid backoff, counted on the same corpus.
 
-The vocabulary holds the words that make up at least one in 100,000 of all words, hence at most 100,000 of them; other
-words share one entry. Pair counts grow with the corpus and are never gathered: every document's pairs are sent to the
-hash bucket that counts them, scored there, and only sums by document come back. Pairs of two very frequent words,
-which would flood single buckets, have a bounded table of their own and are scored where the document is read.
+Every word and every pair counts, however rare. Counts grow with the corpus and are never gathered: each slice of
+documents sends its distinct words and pairs, as 64-bit hashes, to the hash buckets that count them, and gets the
+corpus-wide counts back. A slice sends a word or pair once however often it holds it, so frequent ones flood no bucket.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderrisk.llm.batches import table_batch, text_slices
 
-VOCABULARY_SHARE = 100_000
-FREQUENT_WORDS = 256
 BACKOFF = 0.4
-# Words whose pairs one bucket holds on average.
+# Words of the corpus for each bucket.
 BUCKET_WORDS = 2_000_000
-OTHER, START = 0, 1
-# Text of a slice whose pairs travel together.
-SLICE_BYTES = 4 << 20
+# Text of a slice whose words and pairs travel together.
+SLICE_BYTES = 8 << 20
+# Stands for the start of a text where a word has none before it.
+START = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
-@dataclass
-class Vocabulary:
-    """Ids of the kept words by falling frequency, after one for all other words and one for the start of a text."""
-
-    ids: dict[bytes, int]
-    counts: np.ndarray
-    total: int
-
-    def pairs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs of each text: index of the text, pair, occurrences; and the words of each text."""
-        words = [t.lower().split() for t in texts]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        total = int(lengths.sum())
-        second = np.fromiter(map(self.ids.get, chain.from_iterable(words), repeat(OTHER)), np.int64, total)
-        first = np.roll(second, 1)
-        first[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
-        size = len(self.counts)
-        keys = np.repeat(np.arange(len(texts)), lengths) * size ** 2 + first * size + second
-        keys, times = np.unique(keys, return_counts=True)
-        return keys // size ** 2, keys % size ** 2, times, lengths
-
-    def score(self, pairs: np.ndarray, elsewhere: np.ndarray, times: np.ndarray) -> np.ndarray:
-        """Log score of each pair, ``times`` over. The document's own occurrences of the pair count nowhere."""
-        first, second = np.divmod(pairs, len(self.counts))
-        seen = np.log(np.maximum(elsewhere, 1) / np.maximum(self.counts[first] - times, 1))
-        back = np.log(BACKOFF * np.maximum(self.counts[second] - times, 1) / self.total)
-        return times * np.where(elsewhere > 0, seen, back)
-
-
-def count_words(docs: DataFrame, share: int = VOCABULARY_SHARE) -> Vocabulary:
-    """Count all words of ``docs`` and keep those that are at least one in ``share``."""
-    schema = pa.schema([("word", pa.binary()), ("n", pa.int64())])
+def _numbered(values: np.ndarray | pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Distinct values in order of appearance, and the place of each value among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for _, texts in text_slices(batches):
-            for text in texts:
-                counts.update(text.lower().split())
-            if len(counts) > 200_000:
-                yield table_batch(schema, list(counts), list(counts.values()))
-                counts = Counter()
-        yield table_batch(schema, list(counts), list(counts.values()))
-
-    words = docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    total = words.agg(F.sum("n")).first()[0] or 0
-    kept = sorted(words.where(F.col("n") * share >= total).collect(), key=lambda r: (-r["n"], r["word"]))
-    words.unpersist()
-    counts = np.array([0, 0, *(r["n"] for r in kept)], np.int64)
-    counts[OTHER] = total - counts.sum()
-    counts[START] = docs.count()
-    return Vocabulary({bytes(r["word"]): i for i, r in enumerate(kept, 2)}, counts, max(total, 1))
-
-
-def count_frequent_pairs(docs: DataFrame, vocabulary, frequent: int) -> np.ndarray:
-    """Occurrences of every pair of the first ``frequent`` vocabulary entries, as a square table."""
-    schema = pa.schema([("cell", pa.int64()), ("n", pa.int64())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(frequent ** 2, np.int64)
-        for _, texts in text_slices(batches, most=SLICE_BYTES):
-            _, pairs, times, _ = vocabulary.value.pairs(texts)
-            first, second = np.divmod(pairs, len(vocabulary.value.counts))
-            near = (first < frequent) & (second < frequent)
-            table += np.bincount(first[near] * frequent + second[near], times[near], frequent ** 2).astype(np.int64)
-        cells = np.flatnonzero(table)
-        yield table_batch(schema, cells, table[cells])
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed byte by byte of equal weight, after their number."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
 
-    out = np.zeros(frequent ** 2, np.int64)
-    for cell, n in docs.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
-        out[cell] = n
-    return out.reshape(frequent, frequent)
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-# One row for each slice of documents and bucket: the pairs of its documents, or (doc_ids set) what is known of them.
-PAIRS = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("words", pa.list_(pa.int64())),
-                   ("sums", pa.list_(pa.float64())), ("docs", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
-PAIRS_DDL = ("slice long, bucket long, doc_ids array<long>, words array<long>, sums array<double>, docs array<int>, "
-             "pairs array<long>, times array<int>")
-SUMS = pa.schema([*(PAIRS.field(c) for c in ("slice", "doc_ids", "words", "sums", "docs"))])
-SUMS_DDL = "slice long, doc_ids array<long>, words array<long>, sums array<double>, docs array<int>"
+@dataclass
+class Slice:
+    """Some texts as numbers: words of each text, each word's place among the distinct ones, and hashes of those."""
+
+    lengths: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
+
+    @classmethod
+    def read(cls, texts: list[bytes]) -> Slice:
+        split = [t.lower().split() for t in texts]
+        distinct, words = _numbered(pa.array(list(chain.from_iterable(split)), pa.binary()))
+        hashes = b"".join([blake2b(w, digest_size=8).digest() for w in distinct.to_pylist()])
+        return cls(np.fromiter(map(len, split), np.int64, len(split)), words.astype(np.int64), np.frombuffer(hashes, "<u8"))
+
+    def starts(self) -> np.ndarray:
+        """Positions of the texts' first words."""
+        return (np.cumsum(self.lengths) - self.lengths)[self.lengths > 0]
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted distinct hashes of all words and pairs; and by position, the word's and the pair's place among them."""
+        word = self.hashes[self.words]
+        before = np.roll(word, 1)
+        before[self.starts()] = START
+        distinct, found = _numbered(np.concatenate([word, before * MIX + word]))
+        keys = distinct.to_numpy()
+        order = np.argsort(keys)
+        place = np.empty(len(keys), np.int64)
+        place[order] = np.arange(len(keys))
+        return keys[order], place[found].reshape(2, -1)
+
+    def scores(self, counts: np.ndarray, texts: int, total: int) -> np.ndarray:
+        """Log score of each text, given the occurrences of every key in the corpus, and its texts and words."""
+        word, pair = self.keys()[1]
+        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        _, same = _numbered(doc * len(counts) + pair)
+        own = np.bincount(same)[same]
+        before = np.roll(counts[word], 1)
+        before[self.starts()] = texts
+        elsewhere = counts[pair] - own
+        seen = np.maximum(elsewhere, 1) / np.maximum(before - own, 1)
+        back = BACKOFF * np.maximum(counts[word] - own, 1) / total
+        return np.bincount(doc, np.log(np.where(elsewhere > 0, seen, back)), len(self.lengths))
+
+
+def count_words(docs: DataFrame) -> tuple[int, int]:
+    """Number of texts and of all their words."""
+    schema = pa.schema([("texts", pa.int64()), ("words", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            yield table_batch(schema, [len(texts)], [sum(len(t.split()) for t in texts)])
+
+    texts, words = docs.select("text").mapInArrow(run, "texts long, words long").agg(F.sum("texts"), F.sum("words")).first()
+    return texts or 0, words or 0
 
 
-def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values, kind))
+# One row for each slice and bucket: keys of the slice and their occurrences; and one row (doc_ids set) for each slice
+# itself: words of each text, words, and hashes of the distinct ones in place of keys.
+PARTS = pa.schema([("slice", pa.int64()), ("bucket", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()),
+                   ("words", pa.binary()), ("keys", pa.binary()), ("times", pa.binary())])
+PARTS_DDL = "slice long, bucket long, doc_ids array<long>, lengths binary, words binary, keys binary, times binary"
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_score, perplexity) of every row of ``docs`` (doc_id, text).
 
     Each word is scored given the one before it: by the pair's share among the first word's pairs, or, where the pair
-    occurs in no other place of the corpus, by 0.4 times the word's own share. ``log_score`` is the sum of natural
-    logarithms, ``perplexity`` the inverse geometric mean. Null, empty and blank texts have 0 words, score 0 and no
-    perplexity. Repeated rows are scored as documents of their own, an empty table gives none, other columns are not read.
+    occurs in no other place of the corpus, by 0.4 times the word's own share, which is at least that of one word. The
+    document's own occurrences of the pair count nowhere. ``log_score`` is the sum of natural logarithms, ``perplexity``
+    the inverse geometric mean. Null, empty and blank texts have 0 words, score 0 and no perplexity. Repeated rows are
+    scored as documents of their own, an empty table gives none, other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    counted = count_words(docs)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(counted)
-    frequent = min(FREQUENT_WORDS, len(counted.counts))
-    near = docs.sparkSession.sparkContext.broadcast(count_frequent_pairs(docs, vocabulary, frequent))
-    buckets = counted.total // BUCKET_WORDS + 1
+    n_texts, total = count_words(docs)
+    buckets = total // BUCKET_WORDS + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, size = vocabulary.value, len(vocabulary.value.counts)
         for number, (rows, texts) in enumerate(text_slices(batches, most=SLICE_BYTES)):
-            name = (TaskContext.get().partitionId() << 32) + number
-            doc, pairs, times, lengths = known.pairs(texts)
-            first, second = np.divmod(pairs, size)
-            here = (first < frequent) & (second < frequent)
-            scores = known.score(pairs[here], near.value[first[here], second[here]] - times[here], times[here])
-            sums = np.bincount(doc[here], scores, len(texts))
-            empty = [[]]
-            yield table_batch(PAIRS, [name], [name % buckets], [rows.column(0).to_pylist()], [lengths], [sums], empty, empty, empty)
-            doc, pairs, times = doc[~here], pairs[~here], times[~here]
-            bucket = (pairs * 0x9E3779B1 % (1 << 31)) % buckets
-            order = np.argsort(bucket, kind="stable")
-            # Only buckets that get pairs make a row, so rows never outnumber pairs however many buckets there are.
-            used, sizes = np.unique(bucket, return_counts=True)
-            ends, blank = np.cumsum(sizes), pa.nulls(len(used))
-            yield table_batch(PAIRS, np.full(len(used), name), used, blank.cast(PAIRS.field("doc_ids").type),
-                              blank.cast(PAIRS.field("words").type), blank.cast(PAIRS.field("sums").type),
-                              _lists(doc[order], ends, pa.int32()), _lists(pairs[order], ends, pa.int64()), _lists(times[order], ends, pa.int32()))
-
-    def count_and_score(rows: pa.Table) -> pa.Table:
-        base = rows.filter(rows["doc_ids"].is_valid()).select(SUMS.names)
-        rest = rows.filter(rows["doc_ids"].is_null()).combine_chunks()
-        ends = np.cumsum(pc.list_value_length(rest["pairs"]).to_numpy(), dtype=np.int64)
-        doc, pairs, times = (rest[c].combine_chunks().flatten().to_numpy() for c in ("docs", "pairs", "times"))
-        if not len(pairs):
-            return base
-        _, which = np.unique(pairs, return_inverse=True)
-        total = np.bincount(which, times).astype(np.int64)
-        scores = vocabulary.value.score(pairs, total[which] - times, times.astype(np.int64))
-        row = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0))
-        counts = np.cumsum(np.bincount(row[starts], minlength=len(ends)))
-        blank = pa.nulls(len(ends))
-        return pa.concat_tables([base, pa.table([
-            rest["slice"], blank.cast(SUMS.field("doc_ids").type), blank.cast(SUMS.field("words").type),
-            _lists(np.add.reduceat(scores, starts), counts, pa.float64()), _lists(doc[starts], counts, pa.int32())], schema=SUMS)])
+            name, part = (TaskContext.get().partitionId() << 32) + number, Slice.read(texts)
+            yield table_batch(PARTS, [name], [name % buckets], [rows.column(0).to_pylist()],
+                              *([_packed(x)] for x in (part.lengths, part.words, part.hashes)), [None])
+            keys, grams = part.keys()
+            times = np.bincount(grams.ravel(), minlength=len(keys))
+            # Buckets are ranges of hashes. Only those that get keys make a row, so rows never outnumber keys.
+            used, first = np.unique((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
+            blank = [None] * len(used)
+            yield table_batch(PARTS, [name] * len(used), used.astype(np.int64), blank, blank, blank,
+                              *([_packed(x) for x in np.split(values, first)[1:]] for values in (keys, times)))
+
+    def count(rows: pa.Table) -> pa.Table:
+        """Replace the keys' occurrences in the slice by those in the corpus."""
+        asked = rows.filter(rows["doc_ids"].is_null())
+        if not asked.num_rows:
+            return rows
+        keys, times = ([_unpacked(x) for x in asked[c].to_pylist()] for c in ("keys", "times"))
+        _, which = _numbered(np.concatenate(keys))
+        counts = np.bincount(which, np.concatenate(times)).astype(np.int64)[which]
+        blank = [None] * asked.num_rows
+        found = table_batch(PARTS, asked["slice"].to_pylist(), asked["bucket"].to_pylist(), blank, blank, blank, blank,
+                            [_packed(x) for x in np.split(counts, np.cumsum([len(k) for k in keys])[:-1])])
+        return pa.concat_tables([rows.filter(rows["doc_ids"].is_valid()).cast(PARTS), pa.Table.from_batches([found])])
 
     out = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("log_score", pa.float64())])
 
-    def gather(rows: pa.Table) -> pa.Table:
+    def score(rows: pa.Table) -> pa.Table:
         base = rows.filter(rows["doc_ids"].is_valid())
-        rest = rows.filter(rows["doc_ids"].is_null()).combine_chunks()
-        sums = base["sums"].combine_chunks().flatten().to_numpy()
-        more = np.bincount(rest["docs"].combine_chunks().flatten().to_numpy(), rest["sums"].combine_chunks().flatten().to_numpy(), len(sums))
-        return pa.table([base["doc_ids"].combine_chunks().flatten(), base["words"].combine_chunks().flatten(), sums + more], schema=out)
-
-    dealt = docs.mapInArrow(deal, PAIRS_DDL)
-    scored = dealt.groupBy("bucket").applyInArrow(count_and_score, SUMS_DDL)
-    found = scored.groupBy("slice").applyInArrow(gather, "doc_id long, n_words long, log_score double")
+        lengths, words, hashes = (base[c][0].as_py() for c in ("lengths", "words", "keys"))
+        part = Slice(_unpacked(lengths), _unpacked(words), _unpacked(hashes, np.uint64))
+        found = rows.filter(rows["doc_ids"].is_null()).sort_by("bucket")["times"].to_pylist()
+        counts = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, found)])
+        return pa.table([base["doc_ids"].combine_chunks().flatten(), part.lengths, part.scores(counts, n_texts, max(total, 1))], schema=out)
+
+    counted = docs.mapInArrow(deal, PARTS_DDL).groupBy("bucket").applyInArrow(count, PARTS_DDL)
+    found = counted.groupBy("slice").applyInArrow(score, "doc_id long, n_words long, log_score double")
     return found.withColumn("perplexity", F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))))
