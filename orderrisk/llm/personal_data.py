@@ -92,10 +92,8 @@ def _features(value: Column, before: Column) -> Column:
     return F.array(*[c.cast("double") for c in (
         length, digits, letters, length - digits - letters, changes,
         F.size(F.split(value, "[^0-9A-Za-z]+")), value.rlike("^[0-9a-fA-F]+$"), value.rlike("^(19|20)[0-9]{2}[^0-9A-Za-z]"),
-        before.rlike(CUES), before.rlike("[=:\"']\\s*$"))])
-
-
-FEATURES = 10
+        before.rlike(CUES), before.rlike("[=:\"']\\s*$"),
+        F.char_length(F.regexp_replace(value, "[^A-Z]", "")), F.size(F.regexp_extract_all(value, F.lit("[a-z][A-Z]|[A-Z][a-z]"), F.lit(0))))])
 
 
 def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
@@ -106,6 +104,9 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
     def key(n: int, salt: int) -> Column:
         return F.substring(F.sha2(F.concat_ws("-", "id", F.lit(salt)), 256), 1, n)
 
+    def letters(n: int, salt: int) -> Column:
+        return F.translate(key(n, salt), "0123456789abcdef", "ghijklmnoprstuey")
+
     def join(*parts: Column | str) -> Column:
         return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
 
@@ -124,6 +125,14 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         ("cost ", join(digits(4, 39), ".", digits(2, 40)), 0), ("in ", join("20", digits(2, 41)), 0), ("equals 3.", join(digits(6, 42)), 0),
         ("the ", F.translate(key(24, 43), "0123456789", "ghijklmnop"), 0), ("the ", F.translate(key(36, 44), "0123456789", "rstuvwxyz-"), 0),
         ("see ", join("chapter-", digits(1, 45), "-of-the-long-report"), 0), ("of ", join("well-known-since-", "19", digits(2, 46)), 0),
+        # Keys of few digits, and the names, headings and paths that look like them.
+        ("key ", join("AKIA", F.upper(letters(8, 52)), digits(1, 53), F.upper(letters(7, 54))), 1),
+        ("and ", F.translate(F.base64(F.unhex(key(48, 55))), "01234567", "QzKvXwJp"), 1),
+        ("secret=", F.translate(F.base64(F.unhex(key(60, 56))), "0123456789", "QzKvXwJpRb"), 1),
+        ("the ", join(letters(4, 57), F.initcap(letters(7, 58)), F.initcap(letters(6, 59)), F.initcap(letters(5, 60))), 0),
+        ("key: ", join(F.initcap(letters(8, 61)), F.initcap(letters(9, 62)), digits(1, 63)), 0), ("THE ", F.upper(letters(18, 64)), 0),
+        ("at ", join(letters(6, 65), "/20", digits(2, 66), "/", digits(2, 67), "/", F.initcap(letters(7, 68)), "-", F.initcap(letters(5, 69))), 0),
+        ("token: ", join(letters(6, 70), "_", letters(5, 71), "-", letters(8, 72)), 0),
         ("| ", join(digits(1, 47), " ", digits(1, 48), " ", digits(1, 49), " ", digits(1, 50), " ", digits(1, 51)), 0),
     ]
     rows_of = F.array(*[F.struct(F.lit(b).alias("before"), v.alias("value"), F.lit(float(y)).alias("label")) for b, v, y in shapes])
@@ -182,8 +191,9 @@ def with_spans(docs: DataFrame, scorer: SpanScorer, name: str = "spans") -> Data
     def accepted(span: Column) -> Column:
         first = F.greatest(span["start"] - CONTEXT, F.lit(0))
         before = F.substring(text, first + 1, span["start"] - first)
-        # Few digits identify nobody; this spares the trees most numbers.
-        return (F.char_length(_digits(span["value"])) >= 5) & (self_score(span["value"], before) >= scorer.threshold)
+        # Numbers of few digits identify nobody; a key may be all letters.
+        enough = (span["kind"] == KINDS.index("secret")) | (F.char_length(_digits(span["value"])) >= 5)
+        return enough & (self_score(span["value"], before) >= scorer.threshold)
 
     def self_score(value: Column, before: Column) -> Column:
         scored = F.transform(F.array(_features(value, before)), scorer.score)
