@@ -25,7 +25,8 @@ PATTERNS = {
 # Generous patterns for what else may identify a person or open an account.
 PROPOSALS = {
     "secret": r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{16,}+",
-    "number": r"(?<![0-9A-Za-z.,])\(?[0-9](?:[ ()/.-]{0,2}+[0-9])++",
+    # Not the decimals of a number, nor its groups of thousands; but a field after a comma.
+    "number": r"(?<![0-9A-Za-z])(?<![0-9]\.)(?!(?<=[0-9],)[0-9]{3}(?:\.[0-9]{1,3})?(?![0-9]|[ ()/.-]{1,2}[0-9]))\(?[0-9](?:[ ()/.-]{0,2}+[0-9])++",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+",
 }
 KINDS = (*PATTERNS, *PROPOSALS)
@@ -125,6 +126,9 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         ("cost ", join(digits(4, 39), ".", digits(2, 40)), 0), ("in ", join("20", digits(2, 41)), 0), ("equals 3.", join(digits(6, 42)), 0),
         ("the ", F.translate(key(24, 43), "0123456789", "ghijklmnop"), 0), ("the ", F.translate(key(36, 44), "0123456789", "rstuvwxyz-"), 0),
         ("see ", join("chapter-", digits(1, 45), "-of-the-long-report"), 0), ("of ", join("well-known-since-", "19", digits(2, 46)), 0),
+        ("Smith,", digits(9, 72), 1), ("Smith,", join(digits(3, 73), "-", digits(2, 74), "-", digits(4, 75)), 1),
+        ("Smith,42,", join(digits(3, 76), "-", digits(3, 77), "-", digits(4, 78)), 1), ("from 10,", join(digits(3, 79), "-", digits(2, 80)), 0),
+        ("about ", join(digits(1, 81), ".", digits(8, 82)), 0),
         # Keys of few digits, and the names, headings and paths that look like them.
         ("key ", join("AKIA", F.upper(letters(8, 52)), digits(1, 53), F.upper(letters(7, 54))), 1),
         ("and ", F.translate(F.base64(F.unhex(key(48, 55))), "01234567", "QzKvXwJp"), 1),
@@ -132,7 +136,7 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         ("the ", join(letters(4, 57), F.initcap(letters(7, 58)), F.initcap(letters(6, 59)), F.initcap(letters(5, 60))), 0),
         ("key: ", join(F.initcap(letters(8, 61)), F.initcap(letters(9, 62)), digits(1, 63)), 0), ("THE ", F.upper(letters(18, 64)), 0),
         ("at ", join(letters(6, 65), "/20", digits(2, 66), "/", digits(2, 67), "/", F.initcap(letters(7, 68)), "-", F.initcap(letters(5, 69))), 0),
-        ("token: ", join(letters(6, 70), "_", letters(5, 71), "-", letters(8, 72)), 0),
+        ("token: ", join(letters(6, 70), "_", letters(5, 71), "-", letters(8, 83)), 0),
         ("| ", join(digits(1, 47), " ", digits(1, 48), " ", digits(1, 49), " ", digits(1, 50), " ", digits(1, 51)), 0),
     ]
     rows_of = F.array(*[F.struct(F.lit(b).alias("before"), v.alias("value"), F.lit(float(y)).alias("label")) for b, v, y in shapes])
