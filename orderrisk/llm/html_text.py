@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame
 from orderrisk.llm.batches import table_batch, text_slices
 
 # Markup in page order. Elements whose content is no text are one token, up to their end tag or the end of the page.
+# A head needs no end tag, so it is not one of them: all that shows no text in it is, and a title ends with its head.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|head|svg|iframe|object|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b[^>]*/>|<title\b[^>]*>.*?(?:</title\s*>|(?=</head\b|<body\b)|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
