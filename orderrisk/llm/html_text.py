@@ -44,7 +44,7 @@ OTHER_NAMES = ("nav", "menu", "breadcrumb", "header", "masthead", "footer", "cop
                "subscribe", "signup", "login", "search", "form", "comment", "comments", "reply", "replies", "discussion", "respond",
                "share", "social", "related", "recommended", "pagination", "pager", "tags", "toolbar", "skip")
 WORD = re.compile("[a-z]+")
-FEATURES = len(GROUPS) + 6
+FEATURES = len(GROUPS) + 7
 
 
 @dataclass
@@ -145,11 +145,13 @@ def _features(tree: Elements) -> np.ndarray:
     for level in reversed(levels):  # what stands in an element counts for those around it
         np.add.at(chars, parent[level], chars[level])
         np.add.at(links, parent[level], links[level])
-    names = np.array(tree.names)
+    names, group = np.array(tree.names), np.array(tree.group)
+    # Paragraphs and headings directly in the body, which speak for content however short the page is.
+    direct = (group[parent] == GROUP["body"]) & np.isin(group, (GROUP["p"], GROUP["h1"]))
     out = np.zeros((n, FEATURES))
-    out[np.arange(n), np.array(tree.group)] = 1
+    out[np.arange(n), group] = 1
     out[:, len(GROUPS):] = np.stack([np.array(tree.depth) == 0, names == 1, names >= 2, links / np.maximum(chars, 1),
-                                     np.minimum(chars, 400) / 400, chars == 0], axis=1)
+                                     np.minimum(chars, 400) / 400, chars == 0, direct], axis=1)
     return out
 
 
