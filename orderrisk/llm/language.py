@@ -16,15 +16,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderrisk.llm.batches import hash_sample, table_batch, text_slices
+from orderrisk.llm.batches import table_batch, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12  # of each width
 UNKNOWN = "und"
 MIN_SCORE = 0.4
-# Labelled documents that the network is trained on at most, and bytes read of each.
+# Labelled documents that the network is trained on, dealt evenly to the languages; the fewest that a language gets if
+# it has as many; and bytes read of each.
 TRAINING_DOCUMENTS = 3000
+LANGUAGE_DOCUMENTS = 50
 TRAINING_BYTES = 2048
 
 LETTER = regex.compile(r"\p{L}")
@@ -139,13 +141,25 @@ def _gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray) -> list[np.ndarra
 
 
 def fit_network(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ByteNetwork:
-    """Train on at most ``documents`` rows of ``docs`` (doc_id, text, lang) with a language, chosen by a hash of doc_id.
+    """Train on rows of ``docs`` (doc_id, text, lang) with a language, chosen for each language by a hash of doc_id.
 
-    Without such rows the network knows no language and every text is ``und``.
+    Every language gets an even part of ``documents``, so that rare ones are learned too. Without such rows the network
+    knows no language and every text is ``und``.
     """
-    known = docs.where("lang is not null").select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
-    rows = sorted(r for r in hash_sample(known, "doc_id", documents).collect() if r["text"] is not None)
-    return train_network([r["text"].encode() for r in rows], [r["lang"] for r in rows])
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    if not counts:
+        return train_network([], [])
+    most = max(documents // len(counts), LANGUAGE_DOCUMENTS)
+    # A cut by the hash leaves little more than the wanted rows of each language.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    cuts = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, 1.5 * most / n) * (1 << 30)))])
+    chosen: dict[str, list] = {lang: [] for lang in counts}
+    for row in sorted(known.where(place <= cuts[F.col("lang")]).select(place.alias("place"), "doc_id", "text", "lang").collect()):
+        if len(chosen[row["lang"]]) < most:
+            chosen[row["lang"]].append(row)
+    rows = sorted((r["doc_id"], r["text"], r["lang"]) for part in chosen.values() for r in part)
+    return train_network([text.encode() for _, text, _ in rows], [lang for _, _, lang in rows])
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
