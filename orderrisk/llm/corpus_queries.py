@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderrisk.llm import bpe, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
+from orderrisk.llm import bpe, exact_copies, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
 from orderrisk.session import ensure_checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -85,3 +85,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode_ids(bpe.encode_texts(table(spark, folder, "documents"), path), path)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are copies of each other but for white space, and which one of each group stays."""
+    return exact_copies.exact_copies(table(spark, folder, "documents"))
