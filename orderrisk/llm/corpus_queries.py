@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderrisk.llm import bpe, exact_copies, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
+from orderrisk.llm import bpe, exact_copies, hard_negatives, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
 from orderrisk.session import ensure_checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -90,3 +90,15 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies of each other but for white space, and which one of each group stays."""
     return exact_copies.exact_copies(table(spark, folder, "documents"))
+
+
+def hard_negative_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector moves on to the next label first."""
+    vectors = table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def documents_for_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
