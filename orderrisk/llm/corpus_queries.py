@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderrisk.llm import bpe, exact_copies, hard_negatives, html_text, language, language_model, packing, personal_data, quality, search, simhash, token_files
+from orderrisk.llm import bpe, exact_copies, hard_negatives, html_text, language, language_model, lexical_search, personal_data
+from orderrisk.llm import packing, quality, search, simhash, token_files
 from orderrisk.session import ensure_checkpoint_dir
 
 WORD_VOCABULARY = "word_bpe_49k.json"

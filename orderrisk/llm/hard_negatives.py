@@ -22,19 +22,24 @@ POSITIVES, NEGATIVES = 5, 10
 LOWEST, HIGHEST = 30, 90
 # Components of the candidates and of the anchors that meet in one cell.
 SHARD_COMPONENTS, BLOCK_COMPONENTS = 1 << 19, 1 << 21
+# Dimensions that share a posting list, and rows tried to find the first threshold.
+GROUP, TRIED_ROWS = 16, 512
 
 
 class NormIndex:
-    """Posting lists of candidate vectors (rows of integers), one for each dimension."""
+    """Posting lists of candidate vectors (rows of integers), one for each small group of dimensions."""
 
     def __init__(self, vectors: np.ndarray):
         # Dimensions with little weight come first, since the leading ones are those that can be left out.
         self.order = np.argsort((vectors.astype(float) ** 2).sum(axis=0), kind="stable")
-        self.vectors = vectors[:, self.order]
-        self.norms = np.sqrt(np.cumsum(self.vectors.astype(float) ** 2, axis=1))  # over the dimensions up to each one
-        # In descending order of these norms, the postings in use at a threshold are the first ones of each list.
-        self.postings = np.argsort(-self.norms, axis=0, kind="stable").T.copy()
-        self.heights = -np.take_along_axis(self.norms.T, self.postings, axis=1)
+        self.vectors, self.floats = vectors[:, self.order], vectors[:, self.order].astype(float)
+        self.largest = np.abs(self.floats).max(initial=0)
+        self.groups = [slice(at, at + GROUP) for at in range(0, vectors.shape[1], GROUP)]
+        # Norms over the dimensions up to each group's end. In their descending order, the postings in use at a
+        # threshold are the first ones of a list.
+        self.norms = [np.linalg.norm(self.floats[:, :group.stop], axis=1) for group in self.groups]
+        self.postings = [np.argsort(-norms, kind="stable") for norms in self.norms]
+        self.values = [np.ascontiguousarray(self.floats[rows, group]) for rows, group in zip(self.postings, self.groups)]
 
     def reaching(self, query: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """(rows, scores) of all vectors whose inner product with ``query`` is at least ``least``."""
@@ -42,43 +47,56 @@ class NormIndex:
         if least <= 0:
             rows = np.arange(len(self.vectors))  # norms say nothing about vectors that point away
         else:
-            rows = self._competitive(query, least * (1 - 1e-9) - 1e-6)
-        scores = self.vectors[rows] @ query
+            rows = self._competitive(query.astype(float), least * (1 - 1e-9) - 1e-6)
+        scores = self.scores(query, rows)
         return rows[scores >= least], scores[scores >= least]
 
+    def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Inner products, in floating point where it holds them exactly."""
+        if self.largest * np.abs(query).max(initial=0) * len(query) < 2.0 ** 52:
+            return (self.floats[rows] @ query.astype(float)).astype(np.int64)
+        return self.vectors[rows] @ query
+
     def _competitive(self, query: np.ndarray, least: float) -> np.ndarray:
-        reach = np.sqrt(np.cumsum(query.astype(float) ** 2))
-        gained, alive = np.zeros(len(self.vectors), np.int64), np.ones(len(self.vectors), bool)
-        found = np.array([], int)
-        for dim in range(len(query) - 1, -1, -1):
-            used = np.searchsorted(self.heights[dim], -least / reach[dim], side="right") if reach[dim] else 0
-            rows = self.postings[dim, :used]
-            if dim == len(query) - 1:
-                found = rows  # a row that is not even here is left out as a whole
-            rows = rows[alive[rows]]
-            if not len(rows):
-                break
-            gained[rows] += query[dim] * self.vectors[rows, dim]
-            rest = self.norms[rows, dim - 1] * reach[dim - 1] if dim else 0.0
-            alive[rows] = gained[rows] + rest >= least
-        return found[alive[found]]
+        gained, alive, found = np.zeros(len(self.vectors)), None, np.array([], int)
+        for at in range(len(self.groups) - 1, -1, -1):
+            reach = np.linalg.norm(query[:self.groups[at].stop])
+            used = np.searchsorted(-self.norms[at][self.postings[at]], -least / reach, side="right") if reach else 0
+            rows, gains = self.postings[at][:used], self.values[at][:used] @ query[self.groups[at]]
+            if alive is None:  # a row that is not even in the first list read is left out as a whole
+                found, alive = rows, np.ones(len(self.vectors), bool)
+            gained[rows] += gains
+            rest = self.norms[at - 1][rows] * np.linalg.norm(query[:self.groups[at - 1].stop]) if at else 0.0
+            alive[rows] &= gained[rows] + rest >= least
+        return found[alive[found]] if alive is not None else found
 
 
 def fill_windows(index: NormIndex, allowed: np.ndarray, ids: np.ndarray, query: np.ndarray,
                  windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each (lowest, highest) score, the k best of the ``allowed`` rows within it: their ids and scores, ties to smaller ids."""
-    bound = float(np.linalg.norm(query.astype(float)) * index.norms[:, -1].max(initial=0)) + 1
-    most = min(bound, max(high for _, high in windows))
-    least, step = most, bound / 16
+    bound = float(np.linalg.norm(query.astype(float)) * index.norms[-1].max(initial=0)) + 1
+    least, step = _first_threshold(index, allowed, query, windows, k), bound / 16
     while True:
-        least -= step
-        step *= 2
         rows, scores = index.reaching(query, least)
         rows, scores = rows[allowed[rows]], scores[allowed[rows]]
         inside = [np.flatnonzero((scores >= low) & (scores <= high)) for low, high in windows]
         if all(len(at) >= k or least <= max(low, -bound) for at, (low, _) in zip(inside, windows)):
             best = [at[np.lexsort((ids[rows[at]], -scores[at]))[:k]] for at in inside]
             return [(ids[rows[at]], scores[at]) for at in best]
+        least -= step
+        step *= 2
+
+
+def _first_threshold(index: NormIndex, allowed: np.ndarray, query: np.ndarray, windows: list[tuple[float, float]], k: int) -> float:
+    """A threshold at which all windows should be full, judged by the scores of a few rows."""
+    some = np.arange(0, len(allowed), max(1, len(allowed) // TRIED_ROWS))
+    scores = np.sort(index.scores(query[index.order], some)[allowed[some]])[::-1]
+    guesses = []
+    for low, high in windows:
+        below = scores[scores <= high]
+        wanted = 2 * k * len(some) // max(len(allowed), 1) + 1
+        guesses.append(max(low, below[wanted]) if len(below) > wanted else low)
+    return min(guesses)
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
