@@ -1,23 +1,25 @@
 """Risk models on the prepared inputs: baseline, logistic regression, random forest, boosted trees.
 
-Every model is a built-in Spark ML ``Pipeline``: the train-fitted preparation statement
-(``SQLTransformer``), a ``VectorAssembler`` and the estimator.  Class balance enters as a row
-weight ``n / (2 * n_class)`` over the train rows.  Scores are the positive-class probability.
+Every model is a Spark ML pipeline: the train-fitted preparation statement (``SQLTransformer``), a
+``VectorAssembler`` and the model, which for boosted trees comes from ``operators.boosting``.  Class balance enters as a
+row weight ``n / (2 * n_class)`` over the train rows.  Scores are the positive-class probability.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderrisk.operators import boosting as B
 from orderrisk.operators.prepare import SCENARIOS, Preparation, assert_no_leakage, fit_preparation
+from orderrisk.session import workspace
 
 SEED = 42
 LOGISTIC_C = 0.1
@@ -38,6 +40,7 @@ class FittedModel:
     name: str
     pipeline: PipelineModel
     prep: Preparation
+    rounds_fitted: int | None = None  # of boosted trees; early stopping may keep fewer
 
     @property
     def feature_names(self) -> list[str]:
@@ -55,28 +58,39 @@ def weighted_rows(features: DataFrame, target: str, split: str = "train") -> tup
     return weighted, n, w1 * p + w0 * (n - p)
 
 
-def boosted_estimator(params: dict | None = None, seed: int = SEED, validation_col: str | None = None) -> GBTClassifier:
-    """Gradient-boosted trees; the leaf budget caps the depth at floor(log2(num_leaves)).
-
-    Trees this shallow are cheaper to ship to executors than to keep a node-id cache per level
-    (measured: about a quarter less time per round), so the cache is off; ``checkpointInterval``
-    still cuts the lineage of the running predictions every ten rounds.
-    """
-    p = {**BOOSTED_DEFAULTS, **(params or {})}
-    depth = max(1, min(int(p["max_depth"]), int(math.floor(math.log2(max(2, int(p["num_leaves"])))))))
-    colsample = float(p["colsample"])
-    est = GBTClassifier(
-        featuresCol="features", labelCol="label", weightCol="weight", seed=seed,
-        maxIter=int(p["n_rounds"]), stepSize=float(p["learning_rate"]), maxDepth=depth,
-        minInstancesPerNode=int(p["min_child_samples"]), subsamplingRate=float(p["subsample"]),
-        featureSubsetStrategy="all" if colsample >= 1.0 else repr(colsample), maxBins=32, cacheNodeIds=False,
-        checkpointInterval=10)
-    if validation_col:
-        est.setValidationIndicatorCol(validation_col)
-    return est
-
-
-def estimator(kind: str, sum_weights: float, params: dict | None = None, seed: int = SEED):
+@dataclass
+class BoostedInput:
+    """Prepared rows for boosted trees, how their inputs are cut into bins, and the number of shards they need."""
+
+    rows: DataFrame
+    bins: B.Bins
+    shards: int
+
+    def fit(self, settings: dict | None, patience: int | None, path: str, seed: int = SEED) -> DataFrame:
+        """Fit with ``settings`` over the defaults; the result (see ``boosting.FITTED``) is stored under ``path``."""
+        fitted = B.fit_boosted_trees(self.rows, self.bins, {**BOOSTED_DEFAULTS, **(settings or {})}, patience, seed, self.shards)
+        fitted.write.mode("overwrite").parquet(path)
+        return fitted.sparkSession.read.parquet(path)
+
+
+def boosted_input(features: DataFrame, prep: Preparation, target: str, train_splits: tuple[str, ...] = ("train",),
+                  held_splits: tuple[str, ...] = ()) -> BoostedInput:
+    """Rows of ``train_splits`` with balanced weights, and of ``held_splits``, which only watch the fit."""
+    x = F.array(*[F.expr(e) for e in prep.expressions()]).alias("x")
+    train, n, _ = weighted_rows(features.where(F.col("split").isin(*train_splits)).withColumn("split", F.lit("train")), target)
+    rows = train.select(F.col("order_id").alias("key"), x, "label", "weight", F.lit(False).alias("held"))
+    if held_splits:
+        held = features.where(F.col("split").isin(*held_splits))
+        rows = rows.unionByName(held.select(F.col("order_id").alias("key"), x, F.col(target).cast("double").alias("label"),
+                                            F.lit(1.0).alias("weight"), F.lit(True).alias("held")))
+    at, groups = len(prep.numeric), []
+    for column in prep.categorical:
+        groups.append((at, at + len(prep.levels[column]) + 1))
+        at = groups[-1][1]
+    return BoostedInput(rows, B.fit_bins(rows.where("not held"), len(prep.numeric), groups), -(-n // B.SHARD_ROWS) or 1)
+
+
+def estimator(kind: str, sum_weights: float, params: dict | None = None, seed: int = SEED) -> Estimator:
     if kind == "logistic":
         c = float((params or {}).get("C", LOGISTIC_C))
         return LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
@@ -87,27 +101,36 @@ def estimator(kind: str, sum_weights: float, params: dict | None = None, seed: i
         return RandomForestClassifier(featuresCol="features", labelCol="label", weightCol="weight", seed=seed,
                                       numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt",
                                       cacheNodeIds=True, checkpointInterval=10)
-    if kind == "boosted":
-        return boosted_estimator(params, seed)
     raise ValueError(f"unknown model kind {kind!r}")
 
 
 def fit_model(features: DataFrame, scenario: str, kind: str, params: dict | None = None,
               inputs: tuple[str, ...] | None = None, train_splits: tuple[str, ...] = ("train",),
-              seed: int = SEED, name: str | None = None) -> FittedModel:
-    """Fit one model of one scenario on the train split (preparation fitted on train only)."""
+              seed: int = SEED, name: str | None = None, patience: int | None = None) -> FittedModel:
+    """Fit one model of one scenario on the train split (preparation fitted on train only).
+
+    With ``patience``, boosted trees stop once the log-loss of validation rows has not fallen for that many rounds, and
+    keep the best round.
+    """
     default_inputs, target = SCENARIOS[scenario]
     inputs = inputs or default_inputs
     assert_no_leakage(inputs, name=scenario)
     prep = fit_preparation(features, inputs, with_scaling=(kind == "logistic"))
+    steps = [prep.transformer(scaled=(kind == "logistic")),
+             VectorAssembler(inputCols=prep.input_columns(), outputCol="features", handleInvalid="error")]
+    if kind == "boosted":
+        spark = features.sparkSession
+        path = f"{workspace(spark)}/boosted/{uuid.uuid4().hex}"
+        data = boosted_input(features, prep, target, train_splits, ("validation",) if patience else ())
+        fitted = data.fit(params, patience, f"{path}/fitted", seed)
+        model = B.as_spark_model(fitted, len(prep.feature_names), path)
+        rounds = fitted.where("rounds is not null").first()["rounds"]
+        return FittedModel(scenario, name or kind, PipelineModel(stages=[*steps, model]), prep, rounds)
     rows = features.where(F.col("split").isin(*train_splits)).withColumn("split", F.lit("train"))
     train, n, sum_w = weighted_rows(rows, target)
     # Samples and bins depend on how rows are laid out, so the same rows always get the same layout.
     train = train.repartition(-(-n // FIT_ROWS) or 1, "order_id").sortWithinPartitions("order_id")
-    stages = [prep.transformer(scaled=(kind == "logistic")),
-              VectorAssembler(inputCols=prep.input_columns(), outputCol="features", handleInvalid="error"),
-              estimator(kind, sum_w, params, seed)]
-    return FittedModel(scenario, name or kind, Pipeline(stages=stages).fit(train), prep)
+    return FittedModel(scenario, name or kind, Pipeline(stages=[*steps, estimator(kind, sum_w, params, seed)]).fit(train), prep)
 
 
 def score_orders(model: PipelineModel, features: DataFrame, scenario: str, name: str,

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from orderrisk.functions.ranking import exact_quantiles
 from orderrisk.operators import evaluate as E
 from orderrisk.operators.drivers import clipped_distribution
-from orderrisk.operators.models import boosted_estimator
+from orderrisk.operators.tuning import draw_trials
 from orderrisk.plans import boosted_jobs
 from orderrisk.plans.cohort_jobs import latest_review
+from orderrisk.plans.study import study
 
 
 def test_default_settings_without_stored_trials(spark, sf001):
@@ -43,12 +43,15 @@ def test_quantiles_with_one_value_in_most_rows(spark):
     assert (got["low"], got["median"], got["high"]) == (5.0, 5.0, 949.05)
 
 
-def test_shorter_fit_is_the_start_of_a_longer_one(spark):
-    rows = spark.range(300).select(
-        array_to_vector(F.array((F.col("id") % 17).cast("double"), (F.col("id") % 5).cast("double"))).alias("features"),
-        ((F.col("id") * 7 % 11) < 4).cast("double").alias("label"), F.lit(1.0).alias("weight")).coalesce(1).cache()
-    short, long = (boosted_estimator({"n_rounds": n, "subsample": 0.7, "min_child_samples": 5}).fit(rows) for n in (3, 6))
-    assert [t.toDebugString.split("\n", 1)[1] for t in short.trees] == [t.toDebugString.split("\n", 1)[1] for t in long.trees[:3]]
+def test_search_finishes_every_trial(spark, sf001):
+    s = study(spark, sf001)
+    trials = boosted_jobs.searched_trials(s, 6).orderBy("trial").collect()
+    assert [r["trial"] for r in trials] == list(range(6))
+    assert all(0 < r["rounds_used"] <= r["n_rounds"] and 0 <= r["val_auc"] <= 1 for r in trials)
+    drawn = {p["trial"]: p for p in draw_trials(6)}
+    assert all(r[name] == drawn[r["trial"]][name] for r in trials for name in ("n_rounds", "learning_rate", "max_depth", "num_leaves"))
+    best = boosted_jobs.best_params_from(boosted_jobs.searched_trials(s, 6)).first()
+    assert best["val_auc"] == max(r["val_auc"] for r in trials)
 
 
 def test_changed_input_changes_the_result(spark, sf001, tmp_path):
