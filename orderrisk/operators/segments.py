@@ -1,8 +1,8 @@
 """Order segmentation: median fill, redundancy check, robust scaling, K-means with restarts,
 silhouette-based choice of K, stability across seeds and segment profiles.
 
-K-means is MLlib's distributed ``KMeans``; restarts are independent fits submitted from a small
-thread pool and the lowest-inertia fit wins.  The silhouette needs all pairwise distances of a
+K-means runs all restarts, seeds and candidate K in shared passes over the rows (``operators.kmeans``), and the
+lowest-inertia restart wins.  The silhouette needs all pairwise distances of a
 sample, so only a bounded sample (``n`` rows, 5,000 by default) is broadcast and each task
 scores its share of sample rows against it with NumPy; no pair table is materialised.
 """
@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from orderrisk.functions.ranking import column_quantiles
 from orderrisk.operators.features import CLUSTERING
+from orderrisk.operators.kmeans import START_ROWS, fit_runs
 
 DROP_RULES: dict[tuple[str, str], str] = {("volume_sum", "weight_sum"): "volume_sum"}
 CORR_LIMIT = 0.85
@@ -31,8 +31,7 @@ SEED = 42
 K_RANGE = tuple(range(2, 9))
 STABILITY_SEEDS = (0, 7, 42, 99, 123)
 K_SAMPLE, SILHOUETTE_SAMPLE = 20000, 5000
-RESTART_PARALLELISM = 4
-K_PARALLELISM = 2
+K_PARALLELISM = 4
 PROFILE_MEANS = ("freight_sum", "price_sum", "freight_to_price_ratio", "weight_sum", "estimated_delivery_days",
                  "distance_km", "n_items", "same_state")
 
@@ -115,63 +114,48 @@ def sample_rows(df: DataFrame, n: int, seed: int = SEED, key: str = "order_id")
 
 @dataclass
 class Segmentation:
-    k: int
-    inertia: float
-    centres: list[list[float]]
-    model: KMeansModel
-    order: list[int]
-
-    def assign(self, df: DataFrame, out_col: str = "cluster") -> DataFrame:
-        """Cluster numbered by centre in ascending lexicographic order."""
-        mapping = F.create_map(*[x for old, new in enumerate(self.order) for x in (F.lit(old), F.lit(new))])
-        pred = self.model.transform(df).withColumn(out_col, mapping[F.col("prediction")].cast("int"))
-        return pred.drop("prediction")
+    """Centres in ascending lexicographic order, which numbers the clusters, and their inertia."""
 
+    centres: list[list[float]]
+    inertia: float
 
-def _fit_once(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    return KMeans(k=k, seed=seed, maxIter=300, tol=1e-4, featuresCol="features").fit(points)
+    @property
+    def k(self) -> int:
+        return len(self.centres)
 
+    def assign(self, df: DataFrame, out_col: str = "cluster") -> DataFrame:
+        """Add the number of the nearest centre."""
+        x = vector_to_array("features")
+        far = F.array(*[sum((x[i] - F.lit(v)) ** 2 for i, v in enumerate(centre)) for centre in self.centres])
+        return df.withColumn("_far", far).withColumn(out_col, (F.array_position("_far", F.array_min("_far")) - 1).cast("int")).drop("_far")
 
-def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED,
-                 cache: bool = True) -> Segmentation:
-    """Lowest-inertia K-means over ``restarts`` seeded fits (no two values of ``seed`` share a restart).
 
-    ``cache=False`` when the caller already holds ``points`` cached.
-    """
-    points = points.select("features")
-    if cache:
-        points = points.persist()
+def fit_segmentations(points: DataFrame, wanted: Sequence[tuple[int, int]], restarts: int = RESTARTS) -> list[Segmentation]:
+    """For each (k, seed) of ``wanted`` the lowest-inertia K-means of ``restarts`` starts, all fitted in shared passes."""
+    rows = points.select("order_id", vector_to_array("features").alias("x")).persist()
     try:
-        with ThreadPoolExecutor(max_workers=RESTART_PARALLELISM) as pool:
-            models = list(pool.map(lambda s: _fit_once(points, k, s), [seed * restarts + i for i in range(restarts)]))
-        costs = [m.summary.trainingCost for m in models]
-        best = models[int(np.argmin(costs))]
+        runs = fit_runs(rows, sample_rows(rows, START_ROWS), [(k, (seed, i)) for k, seed in wanted for i in range(restarts)])
     finally:
-        if cache:
-            points.unpersist()
-    centres = [list(map(float, c)) for c in best.clusterCenters()]
-    ranked = sorted(range(len(centres)), key=lambda i: centres[i])
-    order = [0] * len(centres)
-    for new, old in enumerate(ranked):
-        order[old] = new
-    return Segmentation(k, float(min(costs)), [centres[i] for i in ranked], best, order)
+        rows.unpersist()
+    best = [min(runs[at:at + restarts], key=lambda run: run.inertia) for at in range(0, len(runs), restarts)]
+    return [Segmentation(sorted(run.centres.tolist()), run.inertia) for run in best]
 
 
-def silhouette(points: DataFrame, cluster_col: str = "cluster", n: int = SILHOUETTE_SAMPLE, seed: int = SEED) -> DataFrame:
-    """Mean Euclidean silhouette over a bounded sample (all rows if fewer than ``n``).
+def fit_segments(points: DataFrame, k: int, restarts: int = RESTARTS, seed: int = SEED) -> Segmentation:
+    """Lowest-inertia K-means over ``restarts`` seeded starts."""
+    return fit_segmentations(points, [(k, seed)], restarts)[0]
 
-    The sample (at most ``n`` rows) stays cached so the lazy result does not redo the sort.
-    """
+
+def silhouette(points: DataFrame, cluster_col: str = "cluster", n: int = SILHOUETTE_SAMPLE, seed: int = SEED) -> DataFrame:
+    """Mean Euclidean silhouette over a bounded sample (all rows if fewer than ``n``)."""
     spark = points.sparkSession
-    sample = sample_rows(points, n, seed).select(cluster_col, vector_to_array("features").alias("_x")).persist()
+    sample = sample_rows(points, n, seed).select(cluster_col, vector_to_array("features").alias("_x"))
     local = sample.collect()
     if not local:
-        sample.unpersist()
         return spark.createDataFrame([(0, None)], "n bigint, silhouette double")
     xs = np.array([r["_x"] for r in local], dtype=float)
     labels = np.array([r[cluster_col] for r in local])
     if len(set(labels.tolist())) < 2:
-        sample.unpersist()
         return spark.createDataFrame([(len(local), None)], "n bigint, silhouette double")
     bx = spark.sparkContext.broadcast((xs, labels))
 
@@ -193,7 +177,8 @@ def silhouette(points: DataFrame, cluster_col: str = "cluster", n: int = SILHOUE
             s = np.where(own_n > 1, (b - a) / np.maximum(np.maximum(a, b), 1e-300), 0.0)
             yield pd.DataFrame({"s": s})
 
-    scored = sample.repartition(max(1, min(64, len(local) // 500))).mapInPandas(score, "s double")
+    rows = spark.createDataFrame([(r[cluster_col], r["_x"]) for r in local], f"{cluster_col} int, _x array<double>")
+    scored = rows.repartition(max(1, min(64, len(local) // 500))).mapInPandas(score, "s double")
     return scored.agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg("s").alias("silhouette"))
 
 
@@ -202,16 +187,13 @@ def select_k(points: DataFrame, ks: Sequence[int] = K_RANGE, sample_n: int = K_S
     """Per K: inertia of the best restart on the sample and silhouette on a sub-sample."""
     sample = sample_rows(points, sample_n, seed).persist()
 
-    def one(k: int) -> tuple:
-        seg = fit_segments(sample, k, restarts, seed, cache=False)
-        sil = silhouette(seg.assign(sample), n=sil_n, seed=seed).first()["silhouette"]
-        return (k, seg.inertia, sil)
-
     try:
+        fits = fit_segmentations(sample, [(k, seed) for k in ks], restarts)
         with ThreadPoolExecutor(max_workers=K_PARALLELISM) as pool:
-            rows = list(pool.map(one, ks))
+            found = list(pool.map(lambda seg: silhouette(seg.assign(sample), n=sil_n, seed=seed).first()["silhouette"], fits))
     finally:
         sample.unpersist()
+    rows = [(seg.k, seg.inertia, sil) for seg, sil in zip(fits, found)]
     valid = [r for r in rows if r[2] is not None]
     best = max(valid, key=lambda r: (r[2], -r[0]))[0] if valid else ks[0]
     return [(k, inertia, sil, k == best) for k, inertia, sil in rows]

@@ -29,8 +29,11 @@ def _features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- preparation ------------------------------------------------------------------------------
 def leakage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every scenario input column checked against the blacklist; raises if any is blacklisted."""
-    scen = {s: P.scenario_inputs(s) for s in SCENARIO_NAMES}
+    """Every column that the fitted logistic pipelines take in, checked against the blacklist; raises if one is on it."""
+    s = study(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+        fits = list(pool.map(lambda scenario: fitted_model(s, scenario, "logistic").prep, SCENARIO_NAMES))
+    scen = {name: [*prep.numeric, *prep.categorical] for name, prep in zip(SCENARIO_NAMES, fits)}
     rows = P.leakage_rows(scen)
     if any(b for _, _, b in rows):
         raise P.LeakageError("blacklisted model inputs: " + ", ".join(f"{s}.{c}" for s, c, b in rows if b))

@@ -91,16 +91,10 @@ def fit_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_stability(spark: SparkSession, source_dir: str, seeds=K.STABILITY_SEEDS) -> DataFrame:
     """Sorted cluster rates per seed; stable when every position's deviation is below 0.03."""
     s = study(spark, source_dir)
-    points = _points(s).persist()
-    k = chosen_k(s)
-
-    def rates(seed: int) -> list[float]:
-        seg = K.fit_segments(points, k, seed=seed, cache=False)
-        return sorted(r["rate"] for r in K.cluster_rates(seg.assign(points)).collect())
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        per_seed = list(pool.map(rates, seeds))
-    points.unpersist()
+    points, k = _points(s), chosen_k(s)
+    fits = K.fit_segmentations(points, [(k, seed) for seed in seeds])
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        per_seed = list(pool.map(lambda seg: sorted(r["rate"] for r in K.cluster_rates(seg.assign(points)).collect()), fits))
     rows = []
     for pos in range(k):
         vals = [r[pos] for r in per_seed if pos < len(r)]
