@@ -7,6 +7,7 @@ threshold calibrated on held-out examples are added. Everything is column expres
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -32,7 +33,8 @@ PROPOSALS = {
 KINDS = (*PATTERNS, *PROPOSALS)
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 CONTEXT = 16  # characters before a proposal
-CUES = r"(?i)(token|key|secret|passw|pwd|auth|tel|phone|call|fax|mobile|card|visa|iban|account|ssn|passport)"
+BLOCK_ITEMS, PIECE = 128, 512
+CUES = r"(?i)(token|key|secret|passw|pwd|auth|tel|phone|call|fax|mobile|card|visa|iban|account|ssn|passport|\bpin\b|\bcv[cv]\b|\botp\b)"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 EXAMPLES = 6000
@@ -40,19 +42,52 @@ TREES, DEPTH = 12, 3
 MIN_PRECISION = 0.99
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column], out_type: str) -> Column:
+    """Walk ``items`` in order; ``step(state, item)`` gives a struct of the next state and an array to append.
+
+    Results gather in blocks, since each append copies what its array holds.
+    """
+    def walk(parts: Column, state: Column, kind: str, move: Callable[[Column, Column], Column]) -> Column:
+        first = F.struct(state.alias("state"), F.array().cast(kind).alias("out"))
+        return F.aggregate(parts, first, lambda done, part: _bound(move(done["state"], part), lambda moved: F.struct(
+            moved["state"].alias("state"), F.concat(done["out"], moved["out"]).alias("out"))))
+
+    def block(state: Column, part: Column) -> Column:
+        return _bound(walk(part, state, out_type, step), lambda done: F.struct(done["state"].alias("state"), F.array(done["out"]).alias("out")))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK_ITEMS))
+    blocks = F.transform(starts, lambda at: F.slice(items, at, BLOCK_ITEMS))
+    return F.flatten(walk(blocks, start, f"array<{out_type}>", block)["out"])
+
+
 def _located(text: Column, found: Column, pattern: str, kind: str) -> Column:
     """Spans of the matches ``found``, placed by the lengths of the text between them."""
-    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-
-    def place(done: Column, step: Column) -> Column:
-        begin = done["at"] + F.char_length(step["gap"])
+    def place(at: Column, step: Column) -> Column:
+        begin = at + F.char_length(step["gap"])
         end = begin + F.char_length(step["value"])
         span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("state"), F.array(span).alias("out"))
 
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
     steps = F.zip_with(found, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(F.aggregate(steps, start, place, lambda x: x["spans"]))
+    return F.when(F.size(found) == 0, F.array().cast(SPAN)).otherwise(_scan(steps, F.lit(0), place, SPAN))
+
+
+def _pieces(text: Column) -> Column:
+    """The text as an array of pieces of one length, in which a place is found without counting from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (exclusive) of the text behind ``pieces``."""
+    first = F.floor(start / PIECE).cast("int")
+    there = F.slice(pieces, first + 1, F.floor(F.greatest(end - 1, start) / PIECE).cast("int") - first + 1)
+    return F.substring(F.array_join(there, ""), start - first * PIECE + 1, end - start)
 
 
 def _digits(value: Column) -> Column:
@@ -129,6 +164,10 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         ("Smith,", digits(9, 72), 1), ("Smith,", join(digits(3, 73), "-", digits(2, 74), "-", digits(4, 75)), 1),
         ("Smith,42,", join(digits(3, 76), "-", digits(3, 77), "-", digits(4, 78)), 1), ("from 10,", join(digits(3, 79), "-", digits(2, 80)), 0),
         ("about ", join(digits(1, 81), ".", digits(8, 82)), 0),
+        # Short codes that open something, and the many short numbers that do not.
+        ("PIN: ", digits(4, 84), 1), ("pin ", digits(4, 85), 1), ("the PIN is ", digits(6, 86), 1), ("cvc ", digits(3, 87), 1), ("password: ", digits(4, 88), 1),
+        ("room ", digits(3, 89), 0), ("the ", digits(2, 90), 0), ("about ", digits(4, 91), 0), ("spin ", digits(4, 92), 0), ("year ", join("19", digits(2, 93)), 0),
+        ("at ", join("1", digits(1, 94), ".", digits(2, 95)), 0), ("key ", digits(2, 96), 0), ("call in ", join("20", digits(2, 97)), 0),
         # Keys of few digits, and the names, headings and paths that look like them.
         ("key ", join("AKIA", F.upper(letters(8, 52)), digits(1, 53), F.upper(letters(7, 54))), 1),
         ("and ", F.translate(F.base64(F.unhex(key(48, 55))), "01234567", "QzKvXwJp"), 1),
@@ -190,27 +229,23 @@ def with_spans(docs: DataFrame, scorer: SpanScorer, name: str = "spans") -> Data
     work = docs.withColumn(name, F.struct(*[values.alias(kind) for kind, values in found.items()]))
     strict = F.concat(*[_valid(_located(text, F.col(name)[kind], pattern, kind), kind) for kind, pattern in PATTERNS.items()])
     proposed = F.concat(*[_located(text, F.col(name)[kind], pattern, kind) for kind, pattern in PROPOSALS.items()])
-    work = work.withColumn(name, F.struct(strict.alias("strict"), proposed.alias("proposed")))
+    work = work.withColumn(name, F.struct(strict.alias("strict"), proposed.alias("proposed"), _pieces(text).alias("pieces")))
 
     def accepted(span: Column) -> Column:
-        first = F.greatest(span["start"] - CONTEXT, F.lit(0))
-        before = F.substring(text, first + 1, span["start"] - first)
-        # Numbers of few digits identify nobody; a key may be all letters.
-        enough = (span["kind"] == KINDS.index("secret")) | (F.char_length(_digits(span["value"])) >= 5)
-        return enough & (self_score(span["value"], before) >= scorer.threshold)
-
-    def self_score(value: Column, before: Column) -> Column:
-        scored = F.transform(F.array(_features(value, before)), scorer.score)
-        return scored[0]
+        before = _cut(F.col(name)["pieces"], F.greatest(span["start"] - CONTEXT, F.lit(0)), span["start"])
+        return _bound(_features(span["value"], before), scorer.score) >= scorer.threshold
 
-    work = work.withColumn(name, F.struct(F.col(name)["strict"].alias("strict"),
-                                          F.filter(F.col(name)["proposed"], accepted).alias("added")))
+    added = F.filter(F.col(name)["proposed"], accepted)
+    work = work.withColumn(name, F.sort_array(F.concat(F.col(name)["strict"], added)))
 
-    def fresh(span: Column) -> Column:
-        covers = lambda s: (s["start"] <= span["start"]) & (s["end"] >= span["end"]) & (s["kind"] < span["kind"])
-        return ~F.exists(F.concat(F.col(name)["strict"], F.col(name)["added"]), covers)
+    def fresh(ends: Column, span: Column) -> Column:
+        """``ends`` has the furthest end so far of each kind; spans before this one start no later than it."""
+        covered = (span["kind"] >= len(PATTERNS)) & F.exists(F.slice(ends, 1, span["kind"]), lambda end: end >= span["end"])
+        moved = F.transform(ends, lambda end, kind: F.when(kind == span["kind"], F.greatest(end, span["end"])).otherwise(end))
+        return F.struct(moved.alias("state"), F.when(covered, F.array().cast(SPAN)).otherwise(F.array(span)).alias("out"))
 
-    return work.withColumn(name, F.sort_array(F.concat(F.col(name)["strict"], F.filter(F.col(name)["added"], fresh))))
+    return work.withColumn(name, F.when(F.size(name) < 2, F.col(name)).otherwise(
+        _scan(F.col(name), F.array_repeat(F.lit(0), len(KINDS)), fresh, SPAN)))
 
 
 def spans_text(spans: Column) -> Column:
@@ -241,17 +276,18 @@ def redact_personal_data(docs: DataFrame, scorer: SpanScorer) -> DataFrame:
     while spans in docs.columns:
         spans += "_"
     text, names = F.col("text"), F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    marked = with_spans(docs, scorer, spans)
+    marked = marked.withColumn(spans, F.struct(F.col(spans).alias("found"), F.when(F.size(spans) > 0, _pieces(text)).alias("pieces")))
+    found, pieces = F.col(spans)["found"], F.col(spans)["pieces"]
 
-    def replace(done: Column, span: Column) -> Column:
-        shown = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), names[span["kind"]])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["out"]).otherwise(shown).alias("out"))
+    def replace(at: Column, span: Column) -> Column:
+        shown = F.when(span["start"] >= at, F.array(_cut(pieces, at, span["start"]), names[span["kind"]])).otherwise(F.array().cast("array<string>"))
+        return F.struct(F.greatest(at, span["end"]).alias("state"), shown.alias("out"))
 
-    rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    marked = with_spans(docs, scorer, spans)
-    clean = marked.withColumn("text", F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, replace, rest)))
+    rest = _cut(pieces, F.array_max(F.transform(found, lambda s: s["end"])), F.char_length(text))
+    shown = F.concat(F.array_join(_scan(found, F.lit(0), replace, "array<string>"), ""), rest)
+    clean = marked.withColumn("text", F.when(F.size(found) == 0, text).otherwise(shown))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size(spans) == 0, F.col("n_chars")).otherwise(F.char_length("text"))
+        clean = clean.withColumn("n_chars", F.when(F.size(found) == 0, F.col("n_chars")).otherwise(F.char_length("text"))
                                  .cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)
