@@ -11,6 +11,8 @@ from __future__ import annotations
 import html
 import random
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,7 +46,39 @@ OTHER_NAMES = ("nav", "menu", "breadcrumb", "header", "masthead", "footer", "cop
                "subscribe", "signup", "login", "search", "form", "comment", "comments", "reply", "replies", "discussion", "respond",
                "share", "social", "related", "recommended", "pagination", "pager", "tags", "toolbar", "skip")
 WORD = re.compile("[a-z]+")
-FEATURES = len(GROUPS) + 7
+FEATURES = len(GROUPS) + 9
+
+
+class OpenElements:
+    """The elements around the current place, and for each tag where it is open, so that no search walks through them."""
+
+    def __init__(self, root: int):
+        self.elements, self.places = [("", root)], defaultdict(list)
+
+    @property
+    def top(self) -> int:
+        return self.elements[-1][1]
+
+    def open(self, tag: str, element: int) -> None:
+        self.places[tag].append(len(self.elements))
+        self.elements.append((tag, element))
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all within it."""
+        while len(self.elements) > place:
+            self.places[self.elements.pop()[0]].pop()
+
+    def make_way(self, tag: str) -> None:
+        """Close what the start of ``tag`` ends."""
+        if tag not in ENDS:
+            while self.elements[-1][0] == "p":
+                self.close(len(self.elements) - 1)
+            return
+        closes, stops = ENDS[tag]
+        stop = max((self.places[t][-1] for t in stops if self.places[t]), default=0)
+        inside = [self.places[t][bisect_right(self.places[t], stop)] for t in closes if self.places[t] and self.places[t][-1] > stop]
+        if inside:
+            self.close(min(inside))
 
 
 @dataclass
@@ -61,7 +95,7 @@ class Elements:
     def read(self, page: str) -> None:
         """Add a page under a root of its own; unclosed and misplaced tags are taken as browsers take them."""
         self._open(-1, 0, 0, "")
-        stack, text, linked, in_link, last = [("", len(self.parent) - 1)], [], 0, False, 0
+        stack, text, linked, in_link, last = OpenElements(len(self.parent) - 1), [], 0, False, 0
         for found in MARKUP.finditer(page):
             if found.start() > last:
                 text.append(page[last:found.start()])
@@ -74,26 +108,18 @@ class Elements:
                 text.append(" ")
             if tag not in GROUP:
                 continue
-            self._flush(stack[-1][1], text, linked)
+            self._flush(stack.top, text, linked)
             text, linked = [], 0
             if found[2]:
-                at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-                if at is not None:
-                    del stack[at:]
+                if stack.places[tag]:
+                    stack.close(stack.places[tag][-1])
                 continue
-            closes, stops = ENDS.get(tag, ({"p"}, set()))
-            at = len(stack) - 1
-            while at > 0 and stack[at][0] not in stops:
-                if stack[at][0] in closes:
-                    del stack[at:]
-                elif tag not in ENDS:
-                    break
-                at -= 1
+            stack.make_way(tag)
             if tag != "hr":
-                self._open(stack[-1][1], len(stack), GROUP[tag], found[4])
-                stack.append((tag, len(self.parent) - 1))
+                self._open(stack.top, len(stack.elements), GROUP[tag], found[4])
+                stack.open(tag, len(self.parent) - 1)
         text.append(page[last:])
-        self._flush(stack[-1][1], text, linked + in_link * (len(page) - last))
+        self._flush(stack.top, text, linked + in_link * (len(page) - last))
 
     def _open(self, parent: int, depth: int, group: int, attributes: str) -> None:
         words = {w for m in NAMES.finditer(attributes) for w in WORD.findall((m[1] or m[2] or m[3] or "").lower())} if attributes else ()
@@ -148,10 +174,18 @@ def _features(tree: Elements) -> np.ndarray:
     names, group = np.array(tree.names), np.array(tree.group)
     # Paragraphs and headings directly in the body, which speak for content however short the page is.
     direct = (group[parent] == GROUP["body"]) & np.isin(group, (GROUP["p"], GROUP["h1"]))
+    # Elements inside an article, or one with a content name, unless one between them speaks for something else.
+    opens, ends = (group == GROUP["article"]) | (names == 1), (names >= 2) | np.isin(group, (GROUP["nav"], GROUP["header"], GROUP["aside"], GROUP["form"]))
+    inside = opens & ~ends
+    # The same for what stands in menus, comments and the like.
+    apart = ends.copy()
+    for level in levels:
+        inside[level] |= inside[parent[level]] & ~ends[level]
+        apart[level] |= apart[parent[level]] & ~opens[level]
     out = np.zeros((n, FEATURES))
     out[np.arange(n), group] = 1
     out[:, len(GROUPS):] = np.stack([np.array(tree.depth) == 0, names == 1, names >= 2, links / np.maximum(chars, 1),
-                                     np.minimum(chars, 400) / 400, chars == 0, direct], axis=1)
+                                     np.minimum(chars, 400) / 400, chars == 0, direct, inside, apart], axis=1)
     return out
 
 
@@ -201,11 +235,18 @@ def labelled_page(rng: random.Random) -> str:
             return element("ul", "", "".join(element("li", "", words(3, 15), True) for _ in range(3)), True)
         if kind < 0.27:
             return element("div", "", element("p", "", words(5, 50), True), True)
-        return other() if kind < 0.37 else element(rng.choice(("p", "p", "p", "p", "blockquote", "pre")), "", words(1, 70), True)
+        if kind < 0.3:  # a list of links to sources
+            return element("ul", "", "".join(element("li", "", f"<a href='/'>{words(1, 5)}</a>", True) for _ in range(rng.randint(2, 6))), True)
+        if kind < 0.33:
+            row = lambda: element("tr", "", "".join(element("td", "", words(1, 2), True) for _ in range(3)), True)
+            return element("table", "", "".join(row() for _ in range(rng.randint(1, 5))), True)
+        if kind < 0.45:
+            return element("p", "", f"{words(1, 12)} <a href='/'>{words(2, 12)}</a>", True)
+        return other() if kind < 0.53 else element(rng.choice(("p", "p", "p", "p", "blockquote", "pre")), "", words(1, 70), True)
 
     root = rng.choice(("article", "article", "main", "div", "div", "section", "body", "body", "body"))
-    name = rng.choice(CONTENT_NAMES) if root in ("div", "section") and rng.random() < 0.8 else ""
-    inner = element("h1", "", words(1, 9), True) * (rng.random() < 0.8) + "".join(piece() for _ in range(rng.randint(0, 9)))
+    name = rng.choice(CONTENT_NAMES) if root in ("div", "section") and rng.random() < 0.5 else ""
+    inner = element("h1", "", words(1, 9), True) * (rng.random() < 0.8) + "".join(piece() for _ in range(rng.choice((0, 1, 1, 2, 3, 4, 6, 9))))
     around = ["".join(other() for _ in range(rng.randint(0, 1 if root == "body" else 4))) for _ in range(2)]
     if root == "body":
         return f"<html><body {LABEL}>{around[0]}{inner}{around[1]}</body></html>"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderrisk.llm.batches import table_batch, text_slices
@@ -24,10 +24,10 @@ FILTERS = 12  # of each width
 UNKNOWN = "und"
 MIN_SCORE = 0.4
 # Labelled documents that the network is trained on, dealt evenly to the languages; the fewest that a language gets if
-# it has as many; and bytes read of each.
+# it has as many; and the passages taken of each long text, evenly from its start to its end.
 TRAINING_DOCUMENTS = 3000
 LANGUAGE_DOCUMENTS = 50
-TRAINING_BYTES = 2048
+PASSAGES, PASSAGE_CHARS = 8, 256
 
 LETTER = regex.compile(r"\p{L}")
 # Byte classes: 0 other, 1 space, 2 digits, 3-28 letters without case, 29 lead bytes, 32-63 continuation bytes
@@ -102,7 +102,7 @@ def train_network(texts: list[bytes], languages: list[str], steps: int = 1500, s
         return net
     windows, truth = [], []
     for text, language in zip(texts, languages):
-        for start in range(0, max(1, min(len(text), TRAINING_BYTES)), WINDOW):
+        for start in range(0, max(1, len(text)), WINDOW):
             windows.append(text[start:start + WINDOW].ljust(WINDOW))
             truth.append(names.index(language))
     x = BYTE_CLASSES[np.frombuffer(b"".join(windows), np.uint8)].reshape(-1, WINDOW)
@@ -140,13 +140,21 @@ def _gradients(net: ByteNetwork, x: np.ndarray, y: np.ndarray) -> list[np.ndarra
     return [*out, hidden.T @ error, error.sum(axis=0)]
 
 
+def passages(text: Column) -> Column:
+    """A short text whole, and of a longer one a bounded number of passages spread over all of it."""
+    last = F.char_length(text) - PASSAGE_CHARS
+    spread = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substring(
+        text, (last * i / (PASSAGES - 1)).cast("int") + 1, F.lit(PASSAGE_CHARS)))
+    return F.when(last <= (PASSAGES - 1) * PASSAGE_CHARS, text).otherwise(F.array_join(spread, " "))
+
+
 def fit_network(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ByteNetwork:
     """Train on rows of ``docs`` (doc_id, text, lang) with a language, chosen for each language by a hash of doc_id.
 
     Every language gets an even part of ``documents``, so that rare ones are learned too. Without such rows the network
     knows no language and every text is ``und``.
     """
-    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.substring("text", 1, TRAINING_BYTES).alias("text"))
+    known = docs.where("lang is not null and text is not null").select("doc_id", "lang", passages(F.col("text")).alias("text"))
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return train_network([], [])

@@ -33,12 +33,12 @@ PROPOSALS = {
 KINDS = (*PATTERNS, *PROPOSALS)
 OCTETS = r"^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])(?:\.0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){3}$"
 CONTEXT = 16  # characters before a proposal
-BLOCK_ITEMS, PIECE = 128, 512
+BLOCKS, PIECE = (2048, 32), 512
 CUES = r"(?i)(token|key|secret|passw|pwd|auth|tel|phone|call|fax|mobile|card|visa|iban|account|ssn|passport|\bpin\b|\bcv[cv]\b|\botp\b)"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
-EXAMPLES = 6000
-TREES, DEPTH = 12, 3
+EXAMPLES = 9000
+TREES, DEPTH = 16, 3
 MIN_PRECISION = 0.99
 
 
@@ -48,21 +48,26 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column], out_type: str) -> Column:
-    """Walk ``items`` in order; ``step(state, item)`` gives a struct of the next state and an array to append.
+    """Walk ``items`` in order; ``step(state, item)`` gives a struct of the next state and an array to append."""
+    return _walk(items, start, step, out_type, BLOCKS)["out"]
 
-    Results gather in blocks, since each append copies what its array holds.
-    """
-    def walk(parts: Column, state: Column, kind: str, move: Callable[[Column, Column], Column]) -> Column:
-        first = F.struct(state.alias("state"), F.array().cast(kind).alias("out"))
-        return F.aggregate(parts, first, lambda done, part: _bound(move(done["state"], part), lambda moved: F.struct(
-            moved["state"].alias("state"), F.concat(done["out"], moved["out"]).alias("out"))))
+
+def _walk(items: Column, start: Column, step: Callable[[Column, Column], Column], out_type: str, blocks: tuple[int, ...]) -> Column:
+    """The last state and all results. Each append copies what its array holds, so results gather in blocks within blocks."""
+    def append(done: Column, moved: Column) -> Column:
+        return F.struct(moved["state"].alias("state"), F.concat(done["out"], moved["out"]).alias("out"))
 
     def block(state: Column, part: Column) -> Column:
-        return _bound(walk(part, state, out_type, step), lambda done: F.struct(done["state"].alias("state"), F.array(done["out"]).alias("out")))
+        return _bound(_walk(part, state, step, out_type, blocks[1:]), lambda done: F.struct(done["state"].alias("state"), F.array(done["out"]).alias("out")))
+
+    def cut(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(blocks[0]))
+        return F.transform(starts, lambda at: F.slice(items, at, blocks[0]))
 
-    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK_ITEMS))
-    blocks = F.transform(starts, lambda at: F.slice(items, at, BLOCK_ITEMS))
-    return F.flatten(walk(blocks, start, f"array<{out_type}>", block)["out"])
+    kind, move = (f"array<{out_type}>", block) if blocks else (out_type, step)
+    first = F.struct(start.alias("state"), F.array().cast(kind).alias("out"))
+    done = F.aggregate(_bound(items, cut) if blocks else items, first, lambda done, part: _bound(move(done["state"], part), lambda moved: append(done, moved)))
+    return _bound(done, lambda done: F.struct(done["state"].alias("state"), F.flatten(done["out"]).alias("out"))) if blocks else done
 
 
 def _located(text: Column, found: Column, pattern: str, kind: str) -> Column:
@@ -85,9 +90,11 @@ def _pieces(text: Column) -> Column:
 
 def _cut(pieces: Column, start: Column, end: Column) -> Column:
     """Characters ``start`` to ``end`` (exclusive) of the text behind ``pieces``."""
-    first = F.floor(start / PIECE).cast("int")
-    there = F.slice(pieces, first + 1, F.floor(F.greatest(end - 1, start) / PIECE).cast("int") - first + 1)
-    return F.substring(F.array_join(there, ""), start - first * PIECE + 1, end - start)
+    first, last = (F.floor(at / PIECE).cast("int") for at in (start, F.greatest(end - 1, start)))
+    # A slice visits all pieces, so it is kept for what spans more than two.
+    there = F.when(last - first < 2, F.concat_ws("", F.get(pieces, first), F.get(pieces, first + 1))).otherwise(
+        F.array_join(F.slice(pieces, first + 1, last - first + 1), ""))
+    return F.substring(there, start - first * PIECE + 1, end - start)
 
 
 def _digits(value: Column) -> Column:
@@ -170,6 +177,9 @@ def labelled_examples(spark: SparkSession, rows: int = EXAMPLES) -> DataFrame:
         ("at ", join("1", digits(1, 94), ".", digits(2, 95)), 0), ("key ", digits(2, 96), 0), ("call in ", join("20", digits(2, 97)), 0),
         # Keys of few digits, and the names, headings and paths that look like them.
         ("key ", join("AKIA", F.upper(letters(8, 52)), digits(1, 53), F.upper(letters(7, 54))), 1),
+        ("with ", join("AKIA", F.upper(letters(9, 98)), digits(1, 99), F.upper(letters(6, 100))), 1),
+        ("of ", join(letters(3, 101), F.initcap(letters(7, 102)), F.initcap(letters(2, 103)), F.initcap(letters(2, 104)), F.initcap(letters(3, 105)),
+                     F.initcap(letters(5, 106)), digits(1, 107)), 0),
         ("and ", F.translate(F.base64(F.unhex(key(48, 55))), "01234567", "QzKvXwJp"), 1),
         ("secret=", F.translate(F.base64(F.unhex(key(60, 56))), "0123456789", "QzKvXwJpRb"), 1),
         ("the ", join(letters(4, 57), F.initcap(letters(7, 58)), F.initcap(letters(6, 59)), F.initcap(letters(5, 60))), 0),

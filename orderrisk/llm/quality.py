@@ -21,7 +21,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 MIN_CONTENT_SHARE = 0.5
-# Labelled documents of either quality that the line labeller is trained on at most, and lines read of each.
+# Labelled documents of either quality that the line labeller is trained on at most, and the lines in a row read of
+# each, from a place anywhere in its text.
 TRAINING_DOCUMENTS = 800
 TRAINING_LINES = 48
 
@@ -173,7 +174,9 @@ def fit_labeller(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_D
     """
     marked = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     some = [hash_sample(marked.where(F.col("quality") == q), "doc_id", documents) for q in (0, 1)]
-    rows = (docs.select("doc_id", F.substring("text", 1, 20_000).alias("text")).where("text is not null")
+    lines = F.split("text", "\n")
+    start = F.pmod(F.xxhash64(F.lit("lines"), "doc_id"), F.greatest(F.size(lines) - TRAINING_LINES + 1, F.lit(1))).cast("int") + 1
+    rows = (docs.select("doc_id", F.array_join(F.slice(lines, start, TRAINING_LINES), "\n").alias("text")).where("text is not null")
             .join(F.broadcast(some[0].union(some[1])), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect())
     return train_line_labeller([r["text"].encode() for r in rows], [r["quality"] == 0 for r in rows])
 
