@@ -10,4 +10,4 @@ The package is organised as Spark DataFrame building blocks:
 * ``orderrisk.streaming`` – incremental scoring of newly arriving orders with a saved model.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

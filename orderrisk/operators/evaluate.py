@@ -189,31 +189,41 @@ DELONG_COLUMNS = ("comparison", "model_A", "model_B", "auc_A", "auc_B", "delta_a
                   "ci95_lo", "ci95_hi")
 
 
+def delong_rows(paired: DataFrame, tests: Sequence[tuple[Column, Column, Column, str, str]]) -> DataFrame:
+    """Paired DeLong tests, all from one pass over ``paired``: one row per order with its label and placements.
+
+    Each test names its comparison, both models and the placement columns of A and B; orders that lack either one do
+    not take part in it.
+    """
+    measured = []
+    for _, _, _, a, b in tests:
+        both = F.col(a) - F.col(b)
+        pos, neg = both.isNotNull() & (F.col("label") == 1), both.isNotNull() & (F.col("label") == 0)
+        measured.append(F.struct(
+            F.count_if(pos).alias("P"), F.count_if(neg).alias("N"),
+            F.avg(F.when(pos, F.col(a))).alias("auc_A"), F.avg(F.when(pos, F.col(b))).alias("auc_B"),
+            F.var_samp(F.when(pos, both)).alias("v10"), F.var_samp(F.when(neg, both)).alias("v01")))
+    found = paired.agg(*[m.alias(f"_t{i}") for i, m in enumerate(measured)])
+    rows = F.array(*[F.struct(name.alias("comparison"), model_a.alias("model_A"), model_b.alias("model_B"),
+                              F.col(f"_t{i}").alias("_t")) for i, (name, model_a, model_b, _, _) in enumerate(tests)])
+    g = found.select(F.inline(rows)).select("comparison", "model_A", "model_B", "_t.*")
+    var = F.col("v10") / F.col("P") + F.col("v01") / F.col("N")
+    delta = F.col("auc_A") - F.col("auc_B")
+    se = F.sqrt(F.greatest(var, F.lit(0.0)))
+    z = F.when(var > 0, delta / se).otherwise(F.lit(0.0))
+    results = {"auc_A": F.col("auc_A"), "auc_B": F.col("auc_B"), "delta_auc": delta, "z_stat": z,
+               "p_value": F.when(var > 0, two_sided_p(z)).otherwise(F.lit(1.0)),
+               "ci95_lo": delta - F.lit(1.96) * se, "ci95_hi": delta + F.lit(1.96) * se}
+    enough = (F.col("P") >= 2) & (F.col("N") >= 2)
+    return g.select("comparison", "model_A", "model_B", *[F.when(enough, c).alias(name) for name, c in results.items()])
+
+
 def delong_from_placements(a: DataFrame, b: DataFrame, comparison: Column, model_a: Column,
                            model_b: Column) -> DataFrame:
     """Paired DeLong test of AUC A minus AUC B over orders present in both placement tables."""
     pa = a.select("order_id", "label", F.col("placement").alias("_pa"))
-    pb = b.select("order_id", F.col("label").alias("_lb"), F.col("placement").alias("_pb"))
-    j = pa.join(pb, "order_id").withColumn("_d", F.col("_pa") - F.col("_pb"))
-    pos, neg = F.col("label") == 1, F.col("label") == 0
-    g = j.agg(
-        F.count_if(pos).alias("_P"), F.count_if(neg).alias("_N"),
-        F.avg(F.when(pos, F.col("_pa"))).alias("auc_A"), F.avg(F.when(pos, F.col("_pb"))).alias("auc_B"),
-        F.var_samp(F.when(pos, F.col("_d"))).alias("_v10"), F.var_samp(F.when(neg, F.col("_d"))).alias("_v01"))
-    ok = (F.col("_P") >= 2) & (F.col("_N") >= 2)
-    var = F.col("_v10") / F.col("_P") + F.col("_v01") / F.col("_N")
-    delta = F.col("auc_A") - F.col("auc_B")
-    se = F.sqrt(F.greatest(var, F.lit(0.0)))
-    z = F.when(var > 0, delta / se).otherwise(F.lit(0.0))
-    p = F.when(var > 0, two_sided_p(z)).otherwise(F.lit(1.0))
-    nul = F.lit(None).cast("double")
-    return g.select(
-        comparison.alias("comparison"), model_a.alias("model_A"), model_b.alias("model_B"),
-        F.when(ok, F.col("auc_A")).otherwise(nul).alias("auc_A"), F.when(ok, F.col("auc_B")).otherwise(nul).alias("auc_B"),
-        F.when(ok, delta).otherwise(nul).alias("delta_auc"), F.when(ok, z).otherwise(nul).alias("z_stat"),
-        F.when(ok, p).otherwise(nul).alias("p_value"),
-        F.when(ok, delta - F.lit(1.96) * se).otherwise(nul).alias("ci95_lo"),
-        F.when(ok, delta + F.lit(1.96) * se).otherwise(nul).alias("ci95_hi"))
+    pb = b.select("order_id", F.col("placement").alias("_pb"))
+    return delong_rows(pa.join(pb, "order_id"), [(comparison, model_a, model_b, "_pa", "_pb")])
 
 
 def delong_test(scores: DataFrame, a: tuple[str, str], b: tuple[str, str], comparison: str | None = None,
@@ -250,23 +260,21 @@ def comparison_pairs(groups: Sequence[tuple[str, str]], base_model: str = "logis
 
 
 def compare_models(scores: DataFrame, **pair_options) -> DataFrame:
-    """DeLong rows for every study comparison present in the score table, with significance marks."""
-    groups = [(r["scenario"], r["model"]) for r in scores.select(*GROUP).distinct().collect()]
-    pl = auc_placements(scores)
-    parts = []
-    for name, a, b in comparison_pairs(groups, **pair_options):
-        pick_a = pl.where((F.col("scenario") == a[0]) & (F.col("model") == a[1]))
-        pick_b = pl.where((F.col("scenario") == b[0]) & (F.col("model") == b[1]))
-        parts.append(delong_from_placements(pick_a, pick_b, F.lit(name), F.lit(a[1]), F.lit(b[1])))
-    if not parts:
-        empty = scores.sparkSession.createDataFrame(
-            [], "comparison string, model_A string, model_B string, auc_A double, auc_B double, delta_auc double, "
-                "z_stat double, p_value double, ci95_lo double, ci95_hi double")
-        parts = [empty]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("significance", significance(F.col("p_value")))
+    """DeLong rows for every study comparison present in the score table, with significance marks.
+
+    The placements of all models are laid side by side once per order, so further comparisons need no further joins.
+    """
+    groups = sorted((r["scenario"], r["model"]) for r in scores.select(*GROUP).distinct().collect())
+    pairs = comparison_pairs(groups, **pair_options)
+    if not pairs:
+        empty = "comparison string, model_A string, model_B string, " + ", ".join(f"{c} double" for c in DELONG_COLUMNS[3:])
+        return scores.sparkSession.createDataFrame([], empty + ", significance string")
+    column = {group: f"_p{i}" for i, group in enumerate(groups)}
+    paired = auc_placements(scores).groupBy("order_id").agg(F.max("label").alias("label"), *[
+        F.max(F.when((F.col("scenario") == scenario) & (F.col("model") == model), F.col("placement"))).alias(name)
+        for (scenario, model), name in column.items()])
+    tests = [(F.lit(name), F.lit(a[1]), F.lit(b[1]), column[a], column[b]) for name, a, b in pairs]
+    return delong_rows(paired, tests).withColumn("significance", significance(F.col("p_value")))
 
 
 def significance_verdict(comparisons: DataFrame, prefix: str = "S1 vs S2") -> DataFrame:

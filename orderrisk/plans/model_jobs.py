@@ -92,10 +92,18 @@ def fitted_model(s: Study, scenario: str, kind: str) -> M.FittedModel:
     if key not in s.models:
         fm = M.fit_model(s.features(), scenario, kind)
         fm.pipeline.write().overwrite().save(model_path(s, scenario, kind))
+        s.store.complete(f"models/{scenario}_{kind}")
         s.models[key] = fm
     return s.models[key]
 
 
+def saved_model(s: Study, scenario: str, kind: str) -> str:
+    """Path of one scenario's saved pipeline; fitted only if neither this nor an earlier process has saved it."""
+    if s.store.stored(f"models/{scenario}_{kind}") is None:
+        fitted_model(s, scenario, kind)
+    return model_path(s, scenario, kind)
+
+
 def model_scores(s: Study, kinds: tuple[str, ...], scenarios: tuple[str, ...] = SCENARIO_NAMES) -> DataFrame:
     """Validation and test scores of the requested models, stored once per model."""
     def one(task):
@@ -103,8 +111,7 @@ def model_scores(s: Study, kinds: tuple[str, ...], scenarios: tuple[str, ...] =
         name = f"scores/{scenario}_{kind}"
         if kind == "dummy":
             return s.store.get(name, lambda: M.dummy_scores(s.features(), (scenario,)), [])
-        fm = fitted_model(s, scenario, kind)
-        return s.store.get(name, lambda: M.score_orders(fm.pipeline, s.features(), scenario, kind), [])
+        return s.store.get(name, lambda: M.score_orders(fitted_model(s, scenario, kind).pipeline, s.features(), scenario, kind), [])
 
     s.features()
     tasks = [(sc, k) for sc in scenarios for k in kinds]
@@ -171,8 +178,7 @@ def rank_orders_for_intervention(spark: SparkSession, source_dir: str) -> DataFr
     Writes the capacity table for the standard review budgets.
     """
     s = study(spark, source_dir)
-    fitted_model(s, "S2", "logistic")
-    reloaded = PipelineModel.load(model_path(s, "S2", "logistic"))
+    reloaded = PipelineModel.load(saved_model(s, "S2", "logistic"))
     scores = M.score_orders(reloaded, s.features(), "S2", "logistic", splits=("test",))
     ranked = E.ranked_orders(scores)
     out = ranked.select("order_id", "score", F.col("rank").cast("long").alias("risk_rank"),

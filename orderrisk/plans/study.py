@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderrisk.operators import cohort as C
@@ -21,7 +19,6 @@ class Study:
         self.raw = RawTables(spark, source_dir, fmt)
         self.store = StageStore(spark, source_dir, state)
         self.models: dict = {}  # fitted models by scenario and kind
-        self.version = uuid.uuid4().hex[:12]  # another one whenever the source changes
 
     def path(self, name: str) -> str:
         return self.store.path(name)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from orderrisk import __version__
 from orderrisk.session import workspace
 
 
@@ -82,36 +83,65 @@ def read_json_object(spark: SparkSession, path: str) -> dict:
 class StageStore:
     """Stage tables of one raw-table folder, whose files are described by ``state``, inside the session workspace.
 
-    ``get(name, build)`` builds a stage once per process, writes it, and returns the table read
-    back from storage, so later jobs share one stored copy and start from a short lineage.
+    ``get(name, build)`` builds a stage once, writes it, and returns the table read back from storage, so later jobs
+    share one stored copy and start from a short lineage. In a kept workspace later processes share it too. Stages are
+    locked one by one, so independent ones can be built side by side.
     """
 
     _built: dict[str, dict[str, list[str]]] = {}
-    _lock = threading.RLock()
+    _locks: dict[str, threading.RLock] = {}
 
     def __init__(self, spark: SparkSession, source_dir: str, state: Iterable[tuple] = ()):
         self.spark = spark
-        # Changed files get another folder, so results of older data are never taken for theirs.
-        tag = hashlib.sha1(repr((source_dir, sorted(state))).encode()).hexdigest()[:10]
+        # Changed files get another folder, so results of older data are never taken for theirs; so do results of
+        # another version of the library.
+        tag = hashlib.sha1(repr((__version__, source_dir, sorted(state))).encode()).hexdigest()[:10]
         self.root = f"{workspace(spark)}/src-{tag}"
         self._done = StageStore._built.setdefault(self.root, {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def lock(self, name: str) -> threading.RLock:
+        return StageStore._locks.setdefault(self.path(name), threading.RLock())
+
+    def _note(self, name: str) -> tuple:
+        """File system and path of the note that a complete result carries; Spark's readers skip its name."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name), "_complete")
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def complete(self, name: str, columns: Sequence[str] = ()) -> None:
+        """Note that a result is stored in full, with its columns in their order."""
+        files, path = self._note(name)
+        out = files.create(path, True)
+        out.writeUTF(json.dumps(list(columns)))
+        out.close()
+        self._done[name] = list(columns)
+
+    def stored(self, name: str) -> list[str] | None:
+        """Columns of a result that this or an earlier process stored in full; None if there is none."""
+        if name not in self._done:
+            files, path = self._note(name)
+            if not files.exists(path):
+                return None
+            note = files.open(path)
+            self._done[name] = json.loads(note.readUTF())
+            note.close()
+        return self._done[name]
+
     def put(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
-        with StageStore._lock:
-            columns = df.columns
+        with self.lock(name):
             write_stage(df, self.path(name), partition_by)
-            self._done[name] = columns
-            return self.spark.read.parquet(self.path(name)).select(*columns)
+            self.complete(name, df.columns)
+            return self.spark.read.parquet(self.path(name)).select(*df.columns)
 
     def get(self, name: str, build: Callable[[], DataFrame],
             partition_by: Sequence[str] | None = None) -> DataFrame:
-        with StageStore._lock:
-            if name in self._done:
-                return self.spark.read.parquet(self.path(name)).select(*self._done[name])
-            return self.put(name, build(), partition_by)
+        with self.lock(name):
+            columns = self.stored(name)
+            if columns is None:
+                return self.put(name, build(), partition_by)
+            return self.spark.read.parquet(self.path(name)).select(*columns)
 
     def read(self, name: str, required: bool = True) -> DataFrame | None:
         """A stored table, also one that an earlier process left in a kept workspace."""

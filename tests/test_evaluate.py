@@ -92,3 +92,17 @@ def test_gain_verdicts(spark):
     assert tuning == {"a": "substantive", "b": "not_substantive", "c": "worse", "d": None}
     assert fair == {"a": "substantive", "b": "small", "c": "none", "d": None}
     assert abl == {"a": "substantive", "b": "not_significant", "c": "significant_small", "d": None}
+
+
+def test_shared_comparison_equals_single_tests(spark):
+    # Scores made up for the test; the tree model lacks every fifth order.
+    rows = [(s, m, f"o{i}", "test", int(i % 3 == 0), ((i * k) % 17) / 17 + (i % 3 == 0) * 0.1 * k)
+            for s, m, k in (("S1", "logistic", 3), ("S2", "logistic", 5), ("S1", "boosted", 2), ("S2", "boosted", 7))
+            for i in range(60) if m == "logistic" or i % 5]
+    scores = spark.createDataFrame(rows, "scenario string, model string, order_id string, split string, label int, score double")
+    got = {tuple(r)[:3]: tuple(r)[3:10] for r in E.compare_models(scores).collect()}
+    pairs = E.comparison_pairs([(s, m) for s in ("S1", "S2") for m in ("logistic", "boosted")])
+    assert len(got) == len(pairs) == 3
+    for name, a, b in pairs:
+        assert got[name, a[1], b[1]] == pytest.approx(tuple(E.delong_test(scores, a, b, name).first())[3:10])
+    assert E.compare_models(scores.where("scenario = 'S1'")).columns == E.compare_models(scores).columns
