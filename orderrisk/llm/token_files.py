@@ -95,7 +95,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, key: int
             yield table_batch(schema, permuted(starts[np.searchsorted(counts[:, 0], task)] + number, total, key), batch.column(2))
 
     placed = sequences.mapInArrow(run, "place long, ids binary").withColumn("shard", F.expr(f"place div {shard_sequences}"))
-    (placed.repartition(-(-total // shard_sequences) or 1, "shard").sortWithinPartitions("shard", "place")
+    # Shards are ranges of places, and each has a task of its own.
+    (placed.repartitionById(-(-total // shard_sequences) or 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "place")
      .select("shard", F.col("ids").cast("string").alias("value"))
      .write.partitionBy("shard").option("compression", "none").text(path))
     sequences.unpersist()
