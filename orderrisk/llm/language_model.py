@@ -80,25 +80,27 @@ class Slice:
 
     def scores(self, counts: np.ndarray, texts: int, total: int) -> np.ndarray:
         """Log score of each text, given the occurrences of every key in the corpus, and its texts and words."""
-        word, pair = self.keys()[1]
         doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        _, same = _numbered(doc * len(counts) + pair)
-        own = np.bincount(same)[same]
-        before = np.roll(counts[word], 1)
-        before[self.starts()] = texts
-        elsewhere = counts[pair] - own
-        seen = np.maximum(elsewhere, 1) / np.maximum(before - own, 1)
-        back = BACKOFF * np.maximum(counts[word] - own, 1) / total
-        return np.bincount(doc, np.log(np.where(elsewhere > 0, seen, back)), len(self.lengths))
+
+        def elsewhere(keys: np.ndarray) -> np.ndarray:
+            _, same = _numbered(doc * len(counts) + keys)
+            return counts[keys] - np.bincount(same)[same]
+
+        word, pair = map(elsewhere, self.keys()[1])
+        before = np.roll(word, 1)
+        before[self.starts()] = texts - 1
+        back = BACKOFF * np.maximum(word, 1) / np.maximum(total - self.lengths, 1)[doc]
+        return np.bincount(doc, np.log(np.where(pair > 0, np.maximum(pair, 1) / np.maximum(before, 1), back)), len(self.lengths))
 
 
 def count_words(docs: DataFrame) -> tuple[int, int]:
-    """Number of texts and of all their words."""
+    """Number of texts that have words, and of all words."""
     schema = pa.schema([("texts", pa.int64()), ("words", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in text_slices(batches):
-            yield table_batch(schema, [len(texts)], [sum(len(t.split()) for t in texts)])
+            words = [len(t.split()) for t in texts]
+            yield table_batch(schema, [np.count_nonzero(words)], [sum(words)])
 
     texts, words = docs.select("text").mapInArrow(run, "texts long, words long").agg(F.sum("texts"), F.sum("words")).first()
     return texts or 0, words or 0
@@ -115,8 +117,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_score, perplexity) of every row of ``docs`` (doc_id, text).
 
     Each word is scored given the one before it: by the pair's share among the first word's pairs, or, where the pair
-    occurs in no other place of the corpus, by 0.4 times the word's own share, which is at least that of one word. The
-    document's own occurrences of the pair count nowhere. ``log_score`` is the sum of natural logarithms, ``perplexity``
+    occurs in no other text of the corpus, by 0.4 times the word's own share, which is at least that of one word. All
+    counts leave out the document itself, so no text predicts itself. ``log_score`` is the sum of natural logarithms, ``perplexity``
     the inverse geometric mean. Null, empty and blank texts have 0 words, score 0 and no perplexity. Repeated rows are
     scored as documents of their own, an empty table gives none, other columns are not read.
     """
@@ -158,7 +160,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         part = Slice(_unpacked(lengths), _unpacked(words), _unpacked(hashes, np.uint64))
         found = rows.filter(rows["doc_ids"].is_null()).sort_by("bucket")["times"].to_pylist()
         counts = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, found)])
-        return pa.table([base["doc_ids"].combine_chunks().flatten(), part.lengths, part.scores(counts, n_texts, max(total, 1))], schema=out)
+        return pa.table([base["doc_ids"].combine_chunks().flatten(), part.lengths, part.scores(counts, n_texts, total)], schema=out)
 
     counted = docs.mapInArrow(deal, PARTS_DDL).groupBy("bucket").applyInArrow(count, PARTS_DDL)
     found = counted.groupBy("slice").applyInArrow(score, "doc_id long, n_words long, log_score double")
