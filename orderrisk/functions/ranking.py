@@ -42,24 +42,29 @@ def slice_by_range(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
                    sums: Mapping[str, Column] | None = None, rank_col: str | None = "_rank",
-                   n_slices: int | None = None, exclusive: bool = False) -> DataFrame:
-    """Per group in ``order``: 1-based row rank and running sums of ``sums``.
+                   n_slices: int | None = None, exclusive: bool = False,
+                   group_sums: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per group in ``order``: 1-based row rank, running sums of ``sums`` and the whole group's ``group_sums``.
 
-    Sums include the current row, or only earlier rows (0 for the first) with ``exclusive``.
+    Running sums include the current row, or only earlier rows (0 for the first) with ``exclusive``.
 
     ``order`` must be a total order within each group when the rank is used (end it with a key).
     """
     sums = dict(sums or {})
-    values = {f"_v{i}": e for i, e in enumerate(sums.values())} | ({"_one": F.lit(1).cast("long")} if rank_col else {})
+    running = {f"_v{i}": e for i, e in enumerate(sums.values())} | ({"_one": F.lit(1).cast("long")} if rank_col else {})
+    whole = {f"_g{i}": e for i, e in enumerate((group_sums or {}).values())}
+    values = running | whole
     sliced = slice_by_range(df.withColumns(values), group_cols, order, n_slices)
     part = [*group_cols, "_slice"]
     totals = sliced.groupBy(*part).agg(*[F.sum(v).alias(v) for v in values])
     earlier = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Slices are contiguous, so only the group that a slice begins with can have rows in earlier ones:
-    # there are never more offsets than slices.
-    offsets = (totals.select(*part, F.count("*").over(earlier).alias("_slices_before"),
-                             *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values])
-               .where("_slices_before > 0").drop("_slices_before"))
+    # Slices are contiguous, so only the groups that a slice begins or ends with can have rows in other ones:
+    # there are never more than two such rows for each slice.
+    group = Window.partitionBy(*group_cols)
+    offsets = (totals.select(*part, F.count("*").over(group).alias("_slices"),
+                             *[F.sum(v).over(earlier).alias(f"{v}_before") for v in running],
+                             *[F.sum(v).over(group).alias(f"{v}_group") for v in whole])
+               .where("_slices > 1").drop("_slices"))
     in_order = Window.partitionBy(*part).orderBy(*[_c(o) for o in order])
 
     def total(value: str, last: int) -> Column:
@@ -69,8 +74,10 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[str
     new = {name: total(f"_v{i}", -1 if exclusive else Window.currentRow) for i, name in enumerate(sums)}
     if rank_col:
         new[rank_col] = total("_one", Window.currentRow)
+    for name, value in zip(group_sums or {}, whole):
+        new[name] = F.coalesce(F.col(f"{value}_group"), F.sum(value).over(Window.partitionBy(*part)))
     return (_null_safe_join(sliced, F.broadcast(offsets), part, "left").withColumns(new)
-            .drop("_slice", *values, *[f"{v}_before" for v in values]))
+            .drop("_slice", *values, *[f"{v}_before" for v in running], *[f"{v}_group" for v in whole]))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Column,
@@ -85,9 +92,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     x = df.select(*group_cols, _c(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
     # Counting equal values first keeps a value that most rows share from filling one task.
     counts = x.groupBy(*group_cols, "_x").agg(F.count(F.lit(1)).alias("_n"))
-    upto = running_totals(counts, group_cols, [F.col("_x")], {"_upto": F.col("_n")}, rank_col=None, n_slices=n_slices)
-    sizes = upto.groupBy(*group_cols).agg(F.sum("_n").alias("_m"))
-    joined = _null_safe_join(upto, sizes, list(group_cols))
+    upto = running_totals(counts, group_cols, [F.col("_x")], {"_upto": F.col("_n")}, rank_col=None, n_slices=n_slices,
+                          group_sums={"_m": F.col("_n")})
     aggs = [F.first("_m").alias("_m")]
     for i, p in enumerate(probs.values()):
         pos = F.lit(float(p)) * (F.col("_m") - 1)
@@ -100,7 +106,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str | Colum
     for i, name in enumerate(probs):
         a, b, f = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_f{i}")
         outs.append(F.when(f == 0, a).otherwise(a + (b - a) * f).alias(name))
-    return joined.groupBy(*group_cols).agg(*aggs).select(*outs)
+    return upto.groupBy(*group_cols).agg(*aggs).select(*outs)
 
 
 def column_quantiles(df: DataFrame, columns: Sequence[str], probs: Mapping[str, float],

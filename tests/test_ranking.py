@@ -34,6 +34,15 @@ def test_running_totals_match_pandas(spark, slices):
     assert (m["cx"] - m["cx_got"]).abs().max() < 1e-9
 
 
+def test_every_row_gets_its_groups_sum(spark, slices):
+    rows = _rows()
+    df = spark.createDataFrame([*rows, (None, 2.0, 600), (None, 5.0, 601)], "g string, x double, id long")
+    got = running_totals(df, ["g"], ["id"], {"upto": F.col("x")}, n_slices=slices, group_sums={"all": F.col("x")}).toPandas()
+    sums = pd.DataFrame(rows, columns=["g", "x", "id"]).groupby("g")["x"].sum().to_dict()
+    assert len(got) == 602 and all(whole == (sums[g] if g in sums else 7.0) for g, whole in zip(got["g"], got["all"]))
+    assert got.groupby("g", dropna=False)["upto"].max().tolist() == got.groupby("g", dropna=False)["all"].max().tolist()
+
+
 def test_exclusive_running_totals(spark, slices):
     df = spark.createDataFrame([("s", 1, 1.0), ("s", 2, 2.0), ("s", 3, 4.0)], "g string, t int, v double")
     got = {r["t"]: r["before"] for r in running_totals(df, ["g"], ["t"], {"before": F.col("v")}, exclusive=True,
