@@ -61,8 +61,8 @@ _RUN_ID = uuid.uuid4().hex[:12]
 def workspace(spark: SparkSession) -> str:
     """Folder for stage tables, models and result files.
 
-    The setting ``orderrisk.workspace`` names a folder that outlives the process: reruns overwrite their tables there,
-    and later jobs find stored results such as tuning trials. One process at a time may write to it. Without the
+    The setting ``orderrisk.workspace`` names a folder that outlives the process: later processes use the stage tables,
+    models and results stored there for as long as the source files and the library's version stay the same. One process at a time may write to it. Without the
     setting, each process gets a folder of its own inside the shared checkpoint folder.
     """
     base = ensure_checkpoint_dir(spark)
