@@ -102,3 +102,32 @@ def test_nothing_to_learn(spark, n, label):
     rows = table(spark, x[:n], np.full(n, label), np.ones(n), np.zeros(n, bool)) if n else table(spark, x[:1], [1.0], [1.0], [True])
     fitted = B.fit_boosted_trees(rows, B.fit_bins(rows.where("not held"), 3, [(3, 7)]), SETTINGS).where("tree is not null").collect()
     assert len(fitted) == 12 and all(r["left"] == -1 and np.isfinite(r["value"]) for r in fitted)
+
+
+def test_each_split_counts_its_smaller_side_only():
+    x, y, w = made_up()
+    counted = []
+
+    class Counting(B.Shard):
+        def histograms(self, parts, weights):
+            counted.append(sum(len(rows) for rows in parts))
+            return super().histograms(parts, weights)
+
+    B.fit_shard(Counting(bins_of(x), bins_of(x).cells(x), lambda sums: sums), y, w, np.zeros(len(y), bool), np.arange(len(y)), SETTINGS | {"n_rounds": 1}, None, 1)
+    assert counted[0] == len(y) and len(counted) > 2 and max(counted[1:]) <= len(y) / 2
+
+
+@pytest.mark.parametrize("heaviest", [1.0, 1e6])
+def test_joined_columns_hold_the_sums_of_each_column(heaviest):
+    x, _, _ = made_up()
+    bins, rng = bins_of(x), np.random.default_rng(1)
+    shard = B.Shard(bins, bins.cells(x), lambda sums: sums)
+    shard.join_columns(B.JOINT_CELLS)
+    assert len(shard.joint) < x.shape[1] - 3
+    weights = np.round(rng.random((2, len(x))) * heaviest / B.STEP)
+    parts = [np.arange(0, 150), np.arange(200, 390)]
+    found = shard.histograms(parts, weights.copy())
+    for at, rows in enumerate(parts):
+        cells = bins.cells(x[rows])
+        for k, values in enumerate([*weights * B.STEP, np.ones(len(x))]):
+            assert (found[k, at] == [values[rows][(cells == c).any(axis=1)].sum() for c in range(len(bins.column))]).all()
