@@ -131,3 +131,29 @@ def test_joined_columns_hold_the_sums_of_each_column(heaviest):
         cells = bins.cells(x[rows])
         for k, values in enumerate([*weights * B.STEP, np.ones(len(x))]):
             assert (found[k, at] == [values[rows][(cells == c).any(axis=1)].sum() for c in range(len(bins.column))]).all()
+
+
+def test_counting_looks_at_a_row_once_for_all_sums(monkeypatch):
+    x, _, _ = made_up()
+    shard = B.Shard(bins_of(x), bins_of(x).cells(x), lambda sums: sums)
+    shard.join_columns(B.JOINT_CELLS)
+    looked, count = [], np.bincount
+
+    class Adding:
+        def at(self, sums, cells, values):
+            looked.append(len(cells))
+            np.add.at(sums, cells, values)
+
+    class Watched:
+        add = Adding()
+
+        def __getattr__(self, name):
+            return getattr(np, name)
+
+        def bincount(self, cells, *rest):
+            looked.append(len(cells))
+            return count(cells, *rest)
+
+    monkeypatch.setattr(B, "np", Watched())
+    shard.histograms([np.arange(len(x))], np.ones((2, len(x))))
+    assert sum(looked) == len(x) * len(shard.joint)
