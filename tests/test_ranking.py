@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from orderrisk.functions.ranking import exact_quantiles, running_totals, slice_by_range
+from orderrisk.functions.ranking import _quantile_ranges, exact_quantiles, running_totals, slice_by_range
 
 
 @pytest.fixture(params=[1, 8])
@@ -66,6 +66,23 @@ def test_median_of_even_count(spark, slices):
     assert exact_quantiles(df, ["g"], "x", {"m": 0.5}, n_slices=slices).first()["m"] == 2.5
 
 
+def test_quantiles_sort_only_values_near_them(spark):
+    rnd = random.Random(3)
+    # Made up for the test: close values with far outliers, repeated values, a null group, infinities and NaN.
+    rows = [("far", 1e9), ("far", -1e9), *[("far", rnd.gauss(5, 0.01)) for _ in range(3000)], *[("same", 7.0)] * 900, ("same", 8.0),
+            *[(None, rnd.random()) for _ in range(1001)], *[("odd", v) for v in (float("-inf"), 1.0, 2.0, 3.0, 4.0, float("inf"), float("nan"))]]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = {"low": 0.05, "med": 0.5, "high": 0.9}
+    ranges = _quantile_ranges(df.select("g", F.col("x").alias("_x")), ["g"], list(probs.values()), 100)
+    assert ranges.where("_lo < _hi").agg(F.sum("_n")).first()[0] <= 100
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", probs, count_col="n", n_slices=4, most_sorted=100).collect()}
+    assert {g: r["n"] for g, r in got.items()} == {"far": 3002, "same": 901, None: 1001, "odd": 7}
+    for g in ("far", "same", None):
+        exp = pd.Series([x for at, x in rows if at == g])
+        assert [got[g][name] for name in probs] == pytest.approx([exp.quantile(p) for p in probs.values()], rel=1e-12)
+    assert got["odd"]["med"] == 3.0
+
+
 def test_hot_group_spans_slices(spark):
     rows = spark.range(8000).select(F.when(F.col("id") % 10 < 9, "hot").otherwise("cold").alias("g"), "id")
     sizes = [r["count"] for r in slice_by_range(rows, ["g"], ["id"], 8).groupBy("_slice").count().collect()]
