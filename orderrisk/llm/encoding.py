@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Collection
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 
 # Words kept per Python worker; about 200 bytes each. The first ones met stay, which include all frequent words.
-CACHED_WORDS = 700_000
-# Western European letters, perhaps closed by a comma or full stop: one word for any split pattern.
-CLOSING_MARK = re.compile(rb"(?<=[A-Za-z])[,.](?=[ \n])")
+# With the new words of one slice, they fit into a table of 2^20 places; the next size takes twice the memory.
+CACHED_WORDS = 660_000
+# Words learned at once; the tokenizer's notes on them take far more memory than their ids.
+LEARNED_WORDS = 20_000
+# Western European letters, perhaps closed by a comma or full stop: one word for any split pattern. The letter is looked
+# for last, as marks are rare.
+CLOSING_MARK = re.compile(rb"[,.](?=[ \n])(?<=[A-Za-z].)")
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
@@ -47,7 +52,9 @@ class WordEncoder:
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         split = [self._folded(t).split() for t in texts]
         new = set(chain.from_iterable(split)).difference(self.known)
-        self._learn(new)
+        todo = list(new)
+        for at in range(0, len(todo), LEARNED_WORDS):
+            self._learn(todo[at:at + LEARNED_WORDS])
         encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > self.keep:
             for word in new:
@@ -62,7 +69,7 @@ class WordEncoder:
         low = text.lower() if self.folds_case else text
         return text if any(s in low for s in self.special) else CLOSING_MARK.sub(rb" \g<0>", low)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: Collection[bytes]) -> None:
         """Cache the ids of new words; plain ones, with or without a closing comma or full stop, in a single call."""
         known = self.known
         found = [PLAIN_WORD.fullmatch(w.decode("utf-8", "replace")) for w in words]
@@ -77,7 +84,7 @@ class WordEncoder:
         tails = {"": b"", ",": known[b","], ".": known[b"."]}
         known.update((w, cut[m[1]] + tails[m[2]]) for w, m in zip(words, found) if m)
 
-    def _one_by_one(self, words: set[bytes]) -> None:
+    def _one_by_one(self, words: Collection[bytes]) -> None:
         texts = [w.decode("utf-8", "replace") for w in words]
         for word, encoded in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             self.known[word] = np.array(encoded.ids, "<u4").tobytes()

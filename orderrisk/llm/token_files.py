@@ -90,6 +90,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, key: int
     schema = pa.schema([("place", pa.int64()), ("ids", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_encoder.cache_clear()  # all texts are encoded; the sort needs the memory
         for batch in batches:
             task, number = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             yield table_batch(schema, permuted(starts[np.searchsorted(counts[:, 0], task)] + number, total, key), batch.column(2))

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from orderrisk.llm import bpe, packing, token_files
+from orderrisk.llm import bpe, encoding, packing, token_files
 
 
 def ids_of(path: str, texts: list[str | None]) -> list[list[int]]:
@@ -64,3 +64,14 @@ def test_shards_hold_every_sequence_in_its_place(spark, odd_docs, tokenizers_dir
     assert sorted(found) == list(range(total)) and total > 300
     assert sorted(found.values()) == sorted(bytes(r["ids"]) for r in token_files.cut_sequences(odd_docs, path, 64).collect())
     assert read(250) == {p: ids for p, ids in found.items() if p >= 250}
+
+
+def test_many_new_words_are_learned_in_portions(tokenizers_dir, monkeypatch):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    sizes, learn = [], encoding.WordEncoder._learn
+    monkeypatch.setattr(encoding.WordEncoder, "_learn", lambda self, words: (sizes.append(len(words)), learn(self, words)))
+    # Words made up for the test, some with marks and some repeated.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = " ".join(f"{i * 7919}".translate(letters) + ("", ",", ".")[i % 3] for i in range(50_000)) + " abc, Abc.\tabc\x0b,\n. a,b "
+    assert np.frombuffer(encoding.WordEncoder(encoding.read_vocabulary(path))([text.encode()])[0], "<u4").tolist() == ids_of(path, [text])[0]
+    assert sum(sizes) > 40_000 and max(sizes) <= 20_000
