@@ -6,9 +6,10 @@ import os
 import re
 from collections.abc import Collection
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Words kept per Python worker; about 200 bytes each. The first ones met stay, which include all frequent words.
 # With the new words of one slice, they fit into a table of 2^20 places; the next size takes twice the memory.
@@ -18,6 +19,8 @@ LEARNED_WORDS = 20_000
 # Western European letters, perhaps closed by a comma or full stop: one word for any split pattern. The letter is looked
 # for last, as marks are rare.
 CLOSING_MARK = re.compile(rb"[,.](?=[ \n])(?<=[A-Za-z].)")
+# All ASCII white space as spaces.
+SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 
 
@@ -47,19 +50,27 @@ class WordEncoder:
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.folds_case = '"Lowercase"' in vocabulary
         self.keep = keep
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[bytes, bytes] = {b"": b""}
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [self._folded(t).split() for t in texts]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        todo = list(new)
-        for at in range(0, len(todo), LEARNED_WORDS):
-            self._learn(todo[at:at + LEARNED_WORDS])
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        split = pc.split_pattern(pa.array([self._folded(t).translate(SPACES) for t in texts], pa.large_binary()), b" ")
+        # Each different word is looked up once; words next to more white space are empty and have no ids.
+        words = split.flatten().dictionary_encode()
+        different, place = words.dictionary.to_pylist(), words.indices.to_numpy()
+        new = [w for w in different if w not in self.known]
+        for at in range(0, len(new), LEARNED_WORDS):
+            self._learn(new[at:at + LEARNED_WORDS])
+        found = list(map(self.known.__getitem__, different))
         if len(self.known) > self.keep:
             for word in new:
                 del self.known[word]
-        return encoded
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        first = np.cumsum(size) - size
+        own = size[place]
+        ends = np.concatenate([[0], np.cumsum(own)])
+        ids = np.frombuffer(b"".join(found), "<u4")[np.repeat(first[place] - ends[:-1], own) + np.arange(ends[-1])].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
 
     def _folded(self, text: bytes) -> bytes:
         """The text with fewer different words: in lower case where the tokenizer does the same, closing marks set apart.
@@ -75,7 +86,7 @@ class WordEncoder:
         found = [PLAIN_WORD.fullmatch(w.decode("utf-8", "replace")) for w in words]
         self._one_by_one({w for w, m in zip(words, found) if not m} | ({b",", b"."} - known.keys()))
         plain = list({m[1] for m in found if m})
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
         if len(ends) != len(plain):  # a vocabulary that does not mark word ends
             return self._one_by_one(words)
