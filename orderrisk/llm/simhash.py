@@ -24,28 +24,34 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Fingerprints filed under one key that a task compares at a time; larger groups are cut into cells of twice this size.
 CELL_ROWS = 4096
+# Hashes whose bits are counted at once; their wide counts stay small whatever the size of the texts.
+COUNTED_HASHES = 1 << 12
 
 
 def fingerprints(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """64-bit SimHash of each text: a bit is set if it is in over half of the shingles' hashes."""
-    hashes, counts = [], []
+    hashes, counts = [np.empty(0, "<u8")], []
     for text in texts:
         words = text.lower().split()  # bytes: only A-Z change, only ASCII white space separates
         joined = b" ".join(words)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
         starts = [0, *(ends[:-1] + 1).tolist()]
         ends = ends[shingle_words - 1:].tolist() or ends[-1:].tolist()
-        hashes += [xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends)]
+        hashes.append(np.fromiter((xxhash.xxh64_intdigest(joined[a:b], HASH_SEED) for a, b in zip(starts, ends)), "<u8", len(ends)))
         counts.append(len(ends))
-    counts = np.array(counts, np.int64)
-    out = np.zeros(len(texts), np.uint64)
-    some = np.flatnonzero(counts)
-    if len(some):
-        bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1)
-        first = (np.cumsum(counts) - counts)[some]
-        ones = np.add.reduceat(bits, first, axis=0, dtype=np.int64)
-        out[some] = np.packbits(2 * ones > counts[some, None], axis=1).reshape(-1).view("<u8")
-    return out
+    ones = bit_counts(np.concatenate(hashes), np.array(counts, np.int64))
+    return np.packbits(2 * ones > np.array(counts, np.int64)[:, None], axis=1).reshape(-1).view("<u8")
+
+
+def bit_counts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """(text, bit): how many of each text's hashes have each bit set; ``counts`` says how many hashes a text has."""
+    owners, ones = np.repeat(np.arange(len(counts)), counts), np.zeros((len(counts), 64), np.int64)
+    for at in range(0, len(hashes), COUNTED_HASHES):
+        own = owners[at:at + COUNTED_HASHES]
+        first = np.flatnonzero(np.diff(own, prepend=-1))
+        bits = np.unpackbits(hashes[at:at + COUNTED_HASHES].view(np.uint8).reshape(-1, 8), axis=1)
+        ones[own[first]] += np.add.reduceat(bits, first, axis=0, dtype=np.int64)
+    return ones
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
